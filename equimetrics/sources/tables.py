@@ -72,3 +72,23 @@ DECLARED: dict[str, T.StructType] = {
 def load_region_sources(spark: SparkSession, folder: str) -> RegionSources:
     """Read the seven regional tables stored as Parquet under ``folder``."""
     return RegionSources(**{name: read_table(spark, folder, name) for name in DECLARED})
+
+
+# Raw extracts as delivered: one CSV folder per source under a common folder.
+HEADERLESS = {"junior_labs"}
+
+
+def load_region_extracts(spark: SparkSession, folder: str) -> RegionSources:
+    """Read the seven raw CSV extracts ``<folder>/<source>/`` with their declared schemas.
+
+    Every source has a header row except the junior lab export, which is read
+    as twelve text fields per line.  Padding inside fields is kept.
+    """
+    from equimetrics.sources.files import read_csv
+
+    return RegionSources(
+        **{
+            name: read_csv(spark, f"{folder.rstrip('/')}/{name}", schema, header=name not in HEADERLESS)
+            for name, schema in DECLARED.items()
+        }
+    )
