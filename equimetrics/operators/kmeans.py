@@ -136,3 +136,48 @@ def fit_kmeans(
     centres, rounds, settled = lloyd(points, columns, start, max(max_rounds - used, 0))
     log.info("k-means: %d start rounds, %d Lloyd rounds, settled=%s", used, rounds, settled)
     return KMeansModel(tuple(centres), used + rounds, settled)
+
+
+def lloyd_many(
+    points: DataFrame,
+    columns: list[str],
+    starts: dict[int, list[Centre]],
+    max_rounds: int = 20,
+    tol: float = 1e-9,
+) -> dict[int, tuple[list[Centre], int, bool]]:
+    """Several independent Lloyd fits (one per start) sharing every pass over the points.
+
+    Each round labels every point under each fit still running, explodes
+    the labels and averages per (fit, cluster) in a single aggregation over
+    one scan, so a sweep over k costs as many passes as its slowest fit needs
+    rounds.
+    """
+    state = {k: list(c) for k, c in starts.items()}
+    result: dict[int, tuple[list[Centre], int, bool]] = {}
+    for round_ in range(1, max_rounds + 1):
+        running = sorted(k for k in state if k not in result)
+        if not running:
+            break
+        labels = points.select(
+            *columns, *[nearest(columns, state[k]).alias(f"__k{k}") for k in running]
+        )
+        tags = F.array(*[F.struct(F.lit(k).alias("fit"), F.col(f"__k{k}").alias("cluster")) for k in running])
+        stats = (
+            labels.select(*columns, F.explode(tags).alias("__t"))
+            .groupBy(F.col("__t.fit").alias("fit"), F.col("__t.cluster").alias("cluster"))
+            .agg(*[F.avg(c).alias(c) for c in columns])
+            .collect()
+        )
+        means: dict[int, dict[int, Centre]] = {}
+        for r in stats:
+            means.setdefault(r["fit"], {})[r["cluster"]] = tuple(float(r[c]) for c in columns)
+        for k in running:
+            old = state[k]
+            new = [means.get(k, {}).get(i, c) for i, c in enumerate(old)]
+            shift = max((abs(a - b) for o, n in zip(old, new) for a, b in zip(o, n)), default=0.0)
+            state[k] = new
+            if shift <= tol:
+                result[k] = (new, round_, True)
+    for k in state:
+        result.setdefault(k, (state[k], max_rounds, False))
+    return result

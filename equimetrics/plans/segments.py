@@ -11,6 +11,7 @@ column expressions alone.
 from __future__ import annotations
 
 import json
+from functools import reduce
 import logging
 from dataclasses import dataclass
 
@@ -20,7 +21,9 @@ from pyspark.sql import types as T
 
 from equimetrics import schemas
 from equimetrics.operators.evaluation import (
+    ClusterStats,
     cluster_stats,
+    within_cluster_cost,
     distance_to_nearest_other,
     distance_to_own_centre,
     silhouette_column,
@@ -33,7 +36,7 @@ from equimetrics.operators.features import (
     fit_standardized_projection,
     fit_standardizer,
 )
-from equimetrics.operators.kmeans import KMeansModel, fit_kmeans, hash_start, nearest
+from equimetrics.operators.kmeans import KMeansModel, fit_kmeans, hash_start, lloyd_many, nearest
 from equimetrics.operators.quality import drop_missing, fill_missing_with_mean
 from equimetrics.plans.education import gold_rows
 from equimetrics.session import fresh_dir
@@ -157,6 +160,16 @@ def segment_rows(rows: DataFrame, init: str = "mllib", k: int = 3) -> Segmentati
     return Segmentation(model, model.label(base), set_aside)
 
 
+def region_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Materialized (region, pc1, pc2) of the clustered gold rows, without fitting centres."""
+    gold = gold_rows(load_region_sources(spark, folder))
+    kept, _ = clustering_input(materialize(gold, "gold"))
+    feature_cols = [F.col(f) for f in schemas.FEATURES]
+    std, proj = fit_standardized_projection(kept, feature_cols, 2)
+    pcs = proj.scores(std.z(feature_cols))
+    return materialize(kept.select("region", pcs[0].alias("pc1"), pcs[1].alias("pc2")), "points")
+
+
 def region_segmentation(spark: SparkSession, folder: str, init: str = "mllib") -> Segmentation:
     return segment_rows(gold_rows(load_region_sources(spark, folder)), init=init)
 
@@ -339,35 +352,56 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     The centres used are the three MD5-smallest distinct points, the same
     start the reproducible segmentation uses, so the result is fixed.
     """
-    seg = region_segmentation(spark, folder, init="hash")
-    points = seg.labelled.select("region", *PCS)
+    points = region_points(spark, folder)
     centres = hash_start(points, "region", PCS, 3)
     return points.select("region", *PCS, nearest(PCS, centres).alias("cluster"))
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) -> DataFrame:
-    """Cost and silhouette of k-means fits for k = 2..8 over the same points."""
-    seg = region_segmentation(spark, folder, init="hash")
-    points = materialize(seg.labelled.select("region", *PCS))
-    parts = []
-    for k in ks:
-        model = fit_kmeans(points, PCS, k, init="hash", key="region")
-        lab = points.withColumn("cluster", model.assign(PCS))
-        stats = cluster_stats(lab, "cluster", PCS)
-        sil = silhouette_column("cluster", PCS, stats) if len(stats) > 1 else F.lit(None).cast("double")
-        own = F.pow(distance_to_own_centre("cluster", PCS, stats), 2)
-        parts.append(
-            lab.agg(
+    """Cost and silhouette of k-means fits for k = 2..8 over the same points.
+
+    Every fit starts from its k MD5-smallest points (a prefix of one top-8
+    list), and all fits advance together: one job per round for every k
+    still moving, one job for all cluster statistics, one for the scores.
+    """
+    points = region_points(spark, folder)
+    first = hash_start(points, "region", PCS, max(ks))
+    fits = lloyd_many(points, PCS, {k: first[:k] for k in ks})
+    tagged = {k: points.withColumn("cluster", nearest(PCS, fits[k][0])) for k in ks}
+    stats_rows = reduce(
+        DataFrame.unionAll,
+        [
+            lab.groupBy("cluster").agg(
                 F.lit(k).alias("k"),
-                F.lit(len(stats)).alias("clusters"),
-                F.sum(own).alias("cost"),
-                F.avg(sil).alias("silhouette"),
+                F.count(F.lit(1)).alias("n"),
+                *[F.avg(c).alias(f"m_{c}") for c in PCS],
+                *[F.var_pop(c).alias(f"v_{c}") for c in PCS],
             )
+            for k, lab in tagged.items()
+        ],
+    ).collect()
+    stats: dict[int, dict[int, ClusterStats]] = {k: {} for k in ks}
+    for r in stats_rows:
+        stats[r["k"]][r["cluster"]] = ClusterStats(
+            int(r["n"]), tuple(float(r[f"m_{c}"]) for c in PCS), float(sum(r[f"v_{c}"] or 0.0 for c in PCS))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scores = reduce(
+        DataFrame.unionAll,
+        [
+            lab.agg(
+                F.lit(k).alias("k"),
+                F.lit(len(stats[k])).alias("clusters"),
+                F.lit(within_cluster_cost(stats[k])).alias("cost"),
+                (
+                    F.avg(silhouette_column("cluster", PCS, stats[k]))
+                    if len(stats[k]) > 1
+                    else F.lit(None).cast("double")
+                ).alias("silhouette"),
+            )
+            for k, lab in tagged.items()
+        ],
+    )
+    return scores
 
 
 # -- features, z-scores and components ----------------------------------------------------------------
