@@ -36,14 +36,35 @@ def as_bag(rows, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in row) for row in rows)
 
 
+def _close(a, b, unit: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= unit * 1.01
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, unit) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return tuple(("" if v is None else str(v)) if not isinstance(v, float) else "" for v in row)
+
+
 def assert_matches(df, sql: str, folder: str, places: int = 6) -> int:
-    """Same column names and the same rows as a multiset, doubles rounded to ``places``."""
+    """Same column names and the same rows as a multiset.
+
+    Doubles are compared rounded to ``places``; rows left over on both sides
+    (a value on a rounding boundary) are paired by their other fields and
+    accepted when every rounded double differs by at most one last place.
+    """
     columns, expected = duck(sql, folder)
     assert df.columns == columns, (df.columns, columns)
     got = as_bag([tuple(r) for r in df.collect()], places)
     want = as_bag(expected, places)
     missing = want - got
     extra = got - want
+    left = sorted(missing.elements(), key=_key)
+    right = sorted(extra.elements(), key=_key)
+    if left and len(left) == len(right) and all(_close(a, b, 10.0 ** -places) for a, b in zip(left, right)):
+        missing, extra = Counter(), Counter()
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
