@@ -128,7 +128,8 @@ def fit_segments(
     standardizer, projection = fit_standardized_projection(df, feature_cols, components)
     z = standardizer.z(feature_cols)
     names = [f"pc{j + 1}" for j in range(components)]
-    points = df.select(F.col(key), *[c.alias(n) for c, n in zip(projection.scores(z), names)])
+    # The k-means rounds rescan only (key, scores): written once, each round's plan is a small distance expression.
+    points = materialize(df.select(F.col(key), *[c.alias(n) for c, n in zip(projection.scores(z), names)]), "points")
     kmeans = fit_kmeans(points, names, k, init=init, key=key, seed=seed, max_rounds=max_rounds)
     return SegmentModel(tuple(features), standardizer, projection, kmeans)
 
