@@ -59,11 +59,30 @@ class KMeansModel:
 
 
 def hash_start(points: DataFrame, key: str, columns: list[str], k: int) -> list[Centre]:
-    """The ``k`` distinct points whose keys have the smallest MD5 hex digest, in that order."""
+    """The ``k`` distinct points whose keys have the smallest MD5 hex digest, in that order.
+
+    A point's rank is the smallest digest among the rows at that point.  The
+    rows with the smallest digests are read with a top-n (a per-partition
+    heap, no shuffle of the points); only if they hold fewer than ``k``
+    distinct points are all points grouped, which gives the same answer.
+    """
+    digest = F.md5(F.col(key).cast("string")).alias("__h")
+    order = ["__h", *columns]
+    for n in (4 * k, 64 * k):
+        rows = points.select(digest, *columns).orderBy(*order).limit(n).collect()
+        picked: list[Centre] = []
+        for r in rows:
+            p = tuple(float(r[c]) for c in columns)
+            if p not in picked:
+                picked.append(p)
+            if len(picked) == k:
+                return picked
+        if len(rows) < n:
+            return picked
     firsts = (
         points.groupBy(*columns)
         .agg(F.min(F.md5(F.col(key).cast("string"))).alias("__h"))
-        .orderBy("__h", *columns)
+        .orderBy(*order)
         .limit(k)
         .collect()
     )

@@ -35,20 +35,20 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None,
     header: bool = True,
 ) -> DataFrame:
     """Read CSV with a declared schema; an empty field reads as NULL.
 
     Lines with another number of fields than the schema, and values that do not
     parse as their declared type, fail the read instead of being padded or
-    nulled silently.
+    nulled silently.  ``schema=None`` infers the types instead, which costs an
+    extra pass over the files and is meant for exploring an unknown extract.
     """
-    return (
-        spark.read.schema(schema)
-        .options(header=str(header).lower(), mode="FAILFAST", **_KEEP_PADDING)
-        .csv(path)
-    )
+    reader = spark.read.options(header=str(header).lower(), **_KEEP_PADDING)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 def read_headerless(spark: SparkSession, path: str, width: int) -> DataFrame:

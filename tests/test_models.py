@@ -142,3 +142,18 @@ def test_silhouette_matches_pairwise_computation(spark):
 def test_silhouette_of_one_cluster_is_an_error(spark):
     with pytest.raises(ValueError):
         _silhouette(spark, [(0, 0), (2, 0)], [0, 0])
+
+
+@pytest.mark.parametrize("distinct", [2, 5, 40])
+def test_hash_start_equals_ranking_every_distinct_point(spark, distinct):
+    pts = spark.createDataFrame(
+        [(i, float(i % distinct), 1.0) for i in range(400)], "id long, pc1 double, pc2 double"
+    ).repartition(3)
+    ranked = (
+        pts.groupBy("pc1", "pc2")
+        .agg(F.min(F.md5(F.col("id").cast("string"))).alias("h"))
+        .orderBy("h", "pc1", "pc2")
+        .limit(3)
+        .collect()
+    )
+    assert hash_start(pts, "id", ["pc1", "pc2"], 3) == [(r.pc1, r.pc2) for r in ranked]
