@@ -147,18 +147,16 @@ def clustering_input(gold: DataFrame, features: list[str] = schemas.FEATURES) ->
 class Segmentation:
     model: SegmentModel
     labelled: DataFrame  # clustered rows with every input column, pc1, pc2 and cluster
-    set_aside: int
+    set_aside: DataFrame  # rows with a missing or non-finite feature
 
 
 def segment_rows(rows: DataFrame, init: str = "mllib", k: int = 3) -> Segmentation:
-    """Cluster gold rows; rows with a missing or non-finite feature are set aside and counted."""
+    """Cluster gold rows; rows with a missing or non-finite feature are set aside."""
     everything = materialize(rows, "gold")
     kept, aside = clustering_input(everything)
     model = fit_segments(kept, schemas.FEATURES, schemas.KEY, k=k, init=init)
-    set_aside = aside.count()
-    base = kept
-    log.info("rows clustered: %d, set aside: %d", model.standardizer.rows, set_aside)
-    return Segmentation(model, model.label(base), set_aside)
+    log.info("rows clustered: %d", model.standardizer.rows)
+    return Segmentation(model, model.label(kept), aside)
 
 
 def region_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,13 +185,19 @@ class SegmentExports:
     coordinates: str
 
 
-def export_segments(seg: Segmentation, root: str) -> SegmentExports:
-    """Write the three headed CSV exports of a segmentation under ``root``."""
+EXPORTS = ("labels", "labelled_gold", "coordinates")
+
+
+def export_segments(seg: Segmentation, root: str, which: tuple[str, ...] = EXPORTS) -> SegmentExports:
+    """Write the headed CSV exports of a segmentation under ``root`` (all three by default)."""
     lab = seg.labelled
     exports = SegmentExports(f"{root}/labels", f"{root}/labelled_gold", f"{root}/coordinates")
-    write_csv(lab.select("region", "cluster"), exports.labels)
-    write_csv(lab.select("region", "cluster", *[f.name for f in schemas.GOLD.fields[1:]]), exports.labelled_gold)
-    write_csv(lab.select("region", "cluster", *PCS), exports.coordinates)
+    if "labels" in which:
+        write_csv(lab.select("region", "cluster"), exports.labels)
+    if "labelled_gold" in which:
+        write_csv(lab.select("region", "cluster", *[f.name for f in schemas.GOLD.fields[1:]]), exports.labelled_gold)
+    if "coordinates" in which:
+        write_csv(lab.select("region", "cluster", *PCS), exports.coordinates)
     return exports
 
 
@@ -205,6 +209,7 @@ def segment_regions(spark: SparkSession, folder: str) -> DataFrame:
     seg = region_segmentation(spark, folder)
     exports = export_segments(seg, fresh_dir(spark, "segments"))
     sizes = {r["cluster"]: r["count"] for r in seg.labelled.groupBy("cluster").count().collect()}
+    log.info("rows set aside for missing or non-finite features: %d", seg.set_aside.count())
     log.info("clustered rows: %d, cluster sizes: %s", sum(sizes.values()), sizes)
     return read_csv(spark, exports.coordinates, COORDINATES)
 
@@ -217,7 +222,7 @@ def reproducible_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_labels_export(spark: SparkSession, folder: str) -> DataFrame:
     """Labels export (region, cluster) as read back from its CSV folder."""
-    exports = export_segments(region_segmentation(spark, folder), fresh_dir(spark, "segments"))
+    exports = export_segments(region_segmentation(spark, folder), fresh_dir(spark, "segments"), ("labels",))
     return read_csv(spark, exports.labels, LABELS)
 
 
@@ -227,13 +232,13 @@ def labelled_gold(spark: SparkSession, folder: str) -> DataFrame:
     The label travels with the row through the clustering, so rows sharing a
     region value are never joined to each other's labels.
     """
-    exports = export_segments(region_segmentation(spark, folder), fresh_dir(spark, "segments"))
+    exports = export_segments(region_segmentation(spark, folder), fresh_dir(spark, "segments"), ("labelled_gold",))
     return read_csv(spark, exports.labelled_gold, LABELLED_GOLD)
 
 
 def pca_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates export (region, cluster, pc1, pc2) as plain double columns, read back."""
-    exports = export_segments(region_segmentation(spark, folder), fresh_dir(spark, "segments"))
+    exports = export_segments(region_segmentation(spark, folder), fresh_dir(spark, "segments"), ("coordinates",))
     return read_csv(spark, exports.coordinates, COORDINATES)
 
 
@@ -367,7 +372,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) ->
     """
     points = region_points(spark, folder)
     first = hash_start(points, "region", PCS, max(ks))
-    fits = lloyd_many(points, PCS, {k: first[:k] for k in ks})
+    fits = lloyd_many(points, PCS, {k: first[:k] for k in ks}, tol=1e-4)
     tagged = {k: points.withColumn("cluster", nearest(PCS, fits[k][0])) for k in ks}
     stats_rows = reduce(
         DataFrame.unionAll,

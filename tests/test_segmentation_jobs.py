@@ -45,7 +45,7 @@ def test_clustered_rows_are_gold_rows_with_finite_features(spark, small, seg):
     kept = gold.where(F.expr(" AND ".join(f"isnotnull({f}) AND NOT isnan({f})" for f in schemas.FEATURES)))
     cols = [f.name for f in schemas.GOLD.fields]
     assert Counter(map(tuple, seg.labelled.select(*cols).collect())) == Counter(map(tuple, kept.select(*cols).collect()))
-    assert seg.set_aside == gold.count() - kept.count()
+    assert seg.set_aside.count() == gold.count() - kept.count()
 
 
 def test_evaluation_agrees_with_per_region_silhouettes(seg):
