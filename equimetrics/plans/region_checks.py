@@ -286,3 +286,43 @@ def approx_heavy_regions(spark: SparkSession, folder: str, min_share: float = 0.
     """Regions (as written) holding at least 1% of the junior lab data rows."""
     data = load_region_sources(spark, folder).junior_labs.where(is_data_row("_c0"))
     return heavy_hitters(data.select(F.col("_c1").alias("region")), "region", min_share)
+
+
+# -- inequality -------------------------------------------------------------------------------------
+
+
+def inequality_rows(df: DataFrame, features: list[str]) -> DataFrame:
+    """Theil index and mean log deviation of each feature across rows, in one pass.
+
+    With n values, mean m: Theil T = (1/n) * sum((x/m) * ln(x/m)) = sum(x ln x) / (n m) - ln m, and the mean log
+    deviation L = ln m - (1/n) * sum(ln x).  Both are 0 when every row has the same value and grow as the
+    values spread.  T needs values >= 0 (a zero contributes nothing), L needs values > 0; otherwise the
+    measure is NULL.  NULL values are skipped.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+        ).alias("c")
+    ).select("c.feature", "c.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    x = F.col("x")
+    sums = long.groupBy("feature").agg(
+        F.count(x).alias("n"),
+        F.avg(x).alias("mean"),
+        F.sum(F.when(x > 0, x * F.log(x)).otherwise(F.lit(0.0))).alias("__xlnx"),
+        F.sum(F.when(x > 0, F.log(x))).alias("__lnx"),
+        F.count_if(x < 0).alias("__neg"),
+        F.count_if(x <= 0).alias("__nonpos"),
+    )
+    m, n = F.col("mean"), F.col("n")
+    return sums.select(
+        "feature",
+        "n",
+        "mean",
+        F.when((F.col("__neg") == 0) & (m > 0), F.col("__xlnx") / (n * m) - F.log(m)).alias("theil"),
+        F.when(F.col("__nonpos") == 0, F.log(m) - F.col("__lnx") / n).alias("mld"),
+    )
+
+
+def indicator_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    """How unequally each of the ten indicators is spread across gold regions (Theil index, mean log deviation)."""
+    return inequality_rows(gold_rows(load_region_sources(spark, folder)), schemas.FEATURES)
