@@ -58,3 +58,15 @@ def test_upsert_is_independent_of_batch_order_and_repeats(spark, tmp_path, order
     want = sorted(map(tuple, latest_per_key(rows, ["report_id"], "reported_at").collect()))
     assert got == want
     assert {r.report_id: r.total for r in table.current().collect()} == {1: 7, 2: None, 3: 9}
+
+
+def test_compaction_keeps_the_latest_versions(spark, tmp_path):
+    rows = _reports(spark)
+    table = MaintainedTable(spark, str(tmp_path), ["report_id"], "reported_at", schemas.PRIMARY_LABS, compact_every=2)
+    pieces = rows.randomSplit([1.0] * 5, seed=1)
+    for i, piece in enumerate(pieces):
+        table.merge_latest(piece, f"batch-{i}")
+    base, batches = table._layout()
+    assert base is not None and len(batches) < 2
+    got = sorted(map(tuple, table.current().collect()))
+    assert got == sorted(map(tuple, latest_per_key(rows, ["report_id"], "reported_at").collect()))
