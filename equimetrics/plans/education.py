@@ -14,18 +14,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equimetrics import schemas
 from equimetrics.functions.ratios import ratio
 from equimetrics.functions.text import lenient_number
 from equimetrics.operators.cleaning import drop_subtotals, keep_period, normalize_key
 from equimetrics.operators.integration import canonical_rollup, join_on_key
-from equimetrics.operators.quality import NUMERIC, INTEGRAL, problems_frame, schema_problems
+from equimetrics.operators.quality import INTEGRAL, NUMERIC, problems_frame, schema_problems
 from equimetrics.session import fresh_dir
-from equimetrics.sources.files import read_csv, write_csv, write_parquet, read_parquet
+from equimetrics.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from equimetrics.sources.layers import LayerStore
 from equimetrics.sources.tables import RegionSources, load_region_sources
-from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equimetrics import schemas
-from equimetrics.functions.text import lenient_int, lenient_number, normalized_key
+from equimetrics.functions.text import lenient_number, normalized_key
 from equimetrics.operators.approx import approx_distinct, approx_median_by, heavy_hitters
 from equimetrics.operators.cleaning import (
     deduplicate_rows as distinct_rows,
-    drop_subtotals,
     is_data_row,
     keep_period,
     latest_per_key,
