@@ -20,20 +20,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def checked_features(columns: list[str | Column]) -> list[Column]:
+def checked_features(columns: list[str | Column], names: list[str] | None = None) -> list[Column]:
     """Feature columns as doubles that fail the job on a NULL or NaN value.
 
     Mirrors a vector assembler's default: a missing value is an error, not a
     silently dropped or zero-filled row.  Drop or fill missing values first.
+    ``names`` label the features in the error message.
     """
     out = []
-    for c in columns:
-        name = c if isinstance(c, str) else None
+    for i, c in enumerate(columns):
+        name = names[i] if names else (c if isinstance(c, str) else f"feature {i}")
         x = _col(c).cast("double")
         out.append(
             F.when(
                 x.isNull() | F.isnan(x),
-                F.raise_error(F.lit(f"feature {name or c} is NULL or NaN; drop or fill missing values first")),
+                F.raise_error(F.lit(f"{name} is NULL or NaN; drop or fill missing values first")),
             ).otherwise(x)
         )
     return out
