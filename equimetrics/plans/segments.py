@@ -1,9 +1,9 @@
 """Segmenting entities: z-scores, two principal components, k-means.
 
-``fit_segments`` is generic over the entity (regions, nations, customers,
-embedding vectors).  The input rows are checkpointed once so that the
-statistics pass, the covariance pass and every k-means round rescan a compact
-table instead of recomputing the joins that produced it.  A fitted
+``fit_and_score`` is generic over the entity (regions, nations, customers,
+embedding vectors).  The input rows are materialized once so that the
+statistics pass, the correlation pass and every k-means round rescan a
+compact table instead of recomputing the joins that produced it.  A fitted
 ``SegmentModel`` labels any DataFrame with the same feature columns through
 column expressions alone.
 """
@@ -11,9 +11,9 @@ column expressions alone.
 from __future__ import annotations
 
 import json
-from functools import reduce
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ from equimetrics import schemas
 from equimetrics.operators.evaluation import (
     ClusterStats,
     cluster_stats,
-    within_cluster_cost,
     distance_to_nearest_other,
     distance_to_own_centre,
     silhouette_column,
+    within_cluster_cost,
 )
 from equimetrics.operators.features import (
     Projection,
@@ -109,7 +109,7 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fit_segments(
+def fit_and_score(
     df: DataFrame,
     features: list[str],
     key: str,
@@ -118,11 +118,13 @@ def fit_segments(
     seed: int = 42,
     max_rounds: int = 20,
     components: int = 2,
-) -> SegmentModel:
+) -> tuple[SegmentModel, DataFrame]:
     """Fit z-scores, ``components`` principal axes and ``k`` centres on ``df``.
 
-    ``df`` should already be materialized (see ``materialize``); every feature
-    must be present and finite.
+    Returns the model and the labelled points (key, pc1.., cluster), read from
+    the table of scores that the k-means rounds scanned.  ``df`` should
+    already be materialized (see ``materialize``); every feature must be
+    present and finite.
     """
     feature_cols = [F.col(f"`{f}`") for f in features]
     standardizer, projection = fit_standardized_projection(df, feature_cols, components)
@@ -131,7 +133,22 @@ def fit_segments(
     # The k-means rounds rescan only (key, scores): written once, each round's plan is a small distance expression.
     points = materialize(df.select(F.col(key), *[c.alias(n) for c, n in zip(projection.scores(z), names)]), "points")
     kmeans = fit_kmeans(points, names, k, init=init, key=key, seed=seed, max_rounds=max_rounds)
-    return SegmentModel(tuple(features), standardizer, projection, kmeans)
+    model = SegmentModel(tuple(features), standardizer, projection, kmeans)
+    return model, points.withColumn("cluster", kmeans.assign(names))
+
+
+def fit_segments(
+    df: DataFrame,
+    features: list[str],
+    key: str,
+    k: int = 3,
+    init: str = "mllib",
+    seed: int = 42,
+    max_rounds: int = 20,
+    components: int = 2,
+) -> SegmentModel:
+    """The model of ``fit_and_score``, for labelling other data with ``SegmentModel.label``."""
+    return fit_and_score(df, features, key, k, init, seed, max_rounds, components)[0]
 
 
 # -- the regional study --------------------------------------------------------------------
