@@ -47,6 +47,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
         return df.sparkSession.createDataFrame([], f"{column} string, share_estimate double")
     picked = F.when(F.col(column).isin(candidates), F.col(column))
     counts = df.groupBy(picked.alias(column)).agg(total.alias("__rows"))
+    # At most len(candidates) + 1 grouped rows reach the window below.
     return (
         counts.withColumn("__all", F.sum("__rows").over(_everything()))
         .where(F.col(column).isNotNull())

@@ -272,6 +272,7 @@ def evaluation_rows(labelled: DataFrame, features: list[str] = schemas.FEATURES)
         F.sum("__s").alias("__sum_s"),
         *[F.avg(f).alias(f"avg_{f}") for f in features],
     )
+    # One row per cluster (at most k) reaches this window, so it never gathers entities in one task.
     everything = Window.partitionBy()
     return per_cluster.select(
         "cluster",
