@@ -53,23 +53,33 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[dict] | None = None
 
     # -- the log -----------------------------------------------------------------
     def _records(self) -> list[dict]:
-        try:
-            rows = (
-                self.spark.read.schema(_RECORD)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_log")
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in rows]
+        """All log records; read from storage once per store, then kept current by this store's own writes.
+
+        A store instance is meant for one writer; a new instance sees what
+        other writers have committed since.
+        """
+        if self._known is None:
+            try:
+                rows = (
+                    self.spark.read.schema(_RECORD)
+                    .option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_log")
+                    .collect()
+                )
+                self._known = [r.asDict() for r in rows]
+            except AnalysisException:
+                self._known = []
+        return list(self._known)
 
     def _append(self, run_id: str, event: str, tag: str | None, layers: list[str]) -> None:
         record = self.spark.createDataFrame([(run_id, event, tag, layers)], _RECORD)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/{run_id}-{event}")
+        self._records()
+        self._known.append({"run_id": run_id, "event": event, "tag": tag, "layers": list(layers)})
 
     def committed(self) -> list[dict]:
         """Commit records, oldest first."""
