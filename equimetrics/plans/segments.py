@@ -534,3 +534,60 @@ def segment_model_apply(spark: SparkSession, folder: str) -> DataFrame:
     model = load_model(spark, path)
     filled = fill_missing_with_mean(gold, schemas.FEATURES).where(all_finite(schemas.FEATURES))
     return model.label(filled).select("region", "cluster", *PCS)
+
+
+# -- inequality between and within segments ------------------------------------------------------------
+
+
+def theil_decomposition(labelled: DataFrame, features: list[str], cluster: str = "cluster") -> DataFrame:
+    """Theil index of each feature split into a between-cluster and a within-cluster part.
+
+    With cluster c holding n_c values of mean m_c, overall mean m and weights
+    w_c = n_c m_c / (n m): between = sum(w_c ln(m_c / m)), within = sum(w_c T_c),
+    where T_c is the Theil index inside c, and between + within is the Theil
+    index over all rows.  Sums per (feature, cluster) come from one aggregate
+    pass; the combination runs on at most k rows per feature.  Needs values
+    >= 0 and a positive mean; otherwise the feature's measures are NULL.
+    """
+    long = labelled.select(
+        F.col(cluster).alias("cluster"),
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+        ).alias("c"),
+    ).select("cluster", "c.feature", "c.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    x = F.col("x")
+    per_cluster = long.groupBy("feature", "cluster").agg(
+        F.count(x).alias("n_c"),
+        F.sum(x).alias("sum_c"),
+        F.sum(F.when(x > 0, x * F.log(x)).otherwise(F.lit(0.0))).alias("xlnx_c"),
+        F.count_if(x < 0).alias("neg_c"),
+    )
+    totals = per_cluster.groupBy("feature").agg(
+        F.sum("n_c").alias("n"),
+        F.sum("sum_c").alias("total"),
+        F.sum("xlnx_c").alias("xlnx"),
+        F.sum("neg_c").alias("neg"),
+        F.collect_list(F.struct("n_c", "sum_c", "xlnx_c")).alias("parts"),
+    )
+    m = F.col("total") / F.col("n")
+    valid = (F.col("neg") == 0) & (F.col("total") > 0)
+
+    def between_term(acc, p):
+        m_c = p["sum_c"] / p["n_c"]
+        w = p["sum_c"] / F.col("total")
+        return acc + F.when(p["sum_c"] > 0, w * F.log(m_c / m)).otherwise(F.lit(0.0))
+
+    between = F.aggregate(F.col("parts"), F.lit(0.0), between_term)
+    theil = F.col("xlnx") / F.col("total") - F.log(m)
+    return totals.select(
+        "feature",
+        F.when(valid, theil).alias("theil"),
+        F.when(valid, between).alias("between"),
+        F.when(valid, theil - between).alias("within"),
+        F.when(valid & (theil > 0), between / theil).alias("between_share"),
+    )
+
+
+def segment_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each indicator's inequality across regions lies between the three segments."""
+    return theil_decomposition(region_segmentation(spark, folder).labelled, schemas.FEATURES)

@@ -148,3 +148,28 @@ def test_approximate_answers_stay_within_their_bounds(spark, medium):
     heavy = {r.region: r.share_estimate for r in region_checks.approx_heavy_regions(spark, medium).collect()}
     assert all(region in heavy for region, s in shares.items() if s >= 0.01)
     assert all(shares[region] >= 0.005 and abs(shares[region] - s) <= 0.0025 for region, s in heavy.items())
+
+
+def test_theil_splits_into_between_and_within_parts(spark):
+    # made-up values in three clusters, one of them holding a zero
+    rows = [(0, 1.0), (0, 2.0), (1, 10.0), (1, 12.0), (2, 0.0), (2, 4.0)]
+    df = spark.createDataFrame(rows, "cluster int, f double")
+    got = segments.theil_decomposition(df, ["f"]).first()
+    x = np.array([r[1] for r in rows])
+    m = x.mean()
+    theil = np.mean([(v / m) * np.log(v / m) if v > 0 else 0.0 for v in x])
+    between = 0.0
+    for c in {r[0] for r in rows}:
+        xc = np.array([r[1] for r in rows if r[0] == c])
+        between += xc.sum() / x.sum() * np.log(xc.mean() / m)
+    assert got.theil == pytest.approx(theil, abs=1e-12)
+    assert got.between == pytest.approx(between, abs=1e-12)
+    assert got.between + got.within == pytest.approx(got.theil, abs=1e-12)
+
+
+def test_segment_inequality_total_matches_indicator_inequality_of_clustered_rows(spark, seg):
+    split = {r.feature: r for r in segments.theil_decomposition(seg.labelled, schemas.FEATURES).collect()}
+    whole = {r.feature: r for r in region_checks.inequality_rows(seg.labelled, schemas.FEATURES).collect()}
+    for f in schemas.FEATURES:
+        assert split[f].theil == pytest.approx(whole[f].theil, abs=1e-9)
+        assert 0.0 <= split[f].between_share <= 1.0 + 1e-9
