@@ -173,3 +173,38 @@ def test_segment_inequality_total_matches_indicator_inequality_of_clustered_rows
     for f in schemas.FEATURES:
         assert split[f].theil == pytest.approx(whole[f].theil, abs=1e-9)
         assert 0.0 <= split[f].between_share <= 1.0 + 1e-9
+
+
+def test_regions_are_never_nearer_another_segment_mean(spark, small):
+    rows = segments.segment_distances(spark, small).collect()
+    assert rows and all(r.distance <= r.nearest_other + 1e-6 for r in rows)
+
+
+def test_outliers_are_the_cells_beyond_three_deviations(spark, small):
+    gold = gold_rows(load_region_sources(spark, small))
+    from equimetrics.operators.quality import drop_missing
+
+    x = np.array(drop_missing(gold, schemas.FEATURES).select(*schemas.FEATURES).collect(), dtype=float)
+    sd = x.std(axis=0, ddof=1)
+    z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
+    expected = int((np.abs(z) > 3).sum())
+    got = segments.feature_outliers(spark, small).collect()
+    assert len(got) == expected
+    assert all(abs(r.z) > 3 for r in got)
+
+
+def test_loadings_are_orthonormal_and_shares_add_up(spark, small):
+    load = segments.pca_loadings(spark, small).orderBy("position").collect()
+    v = np.array([(r.loading1, r.loading2) for r in load])
+    assert np.allclose(v.T @ v, np.eye(2), atol=1e-9)
+    ev = segments.pca_explained_variance(spark, small).orderBy("component").collect()
+    assert ev[0].eigenvalue >= ev[1].eigenvalue
+    assert 0 < ev[0].ratio + ev[1].ratio <= 1.0
+    assert ev[0].ratio / ev[1].ratio == pytest.approx(ev[0].eigenvalue / ev[1].eigenvalue)
+
+
+def test_fitted_centres_count_every_region(spark, small):
+    centres = segments.kmeans_fit(spark, small).collect()
+    sizes = segments.cluster_sizes(spark, small).collect()
+    assert len(centres) <= 3
+    assert sum(r.members for r in centres) == sum(r.members for r in sizes)
