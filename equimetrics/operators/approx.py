@@ -41,16 +41,21 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """
     support = min_share / 2.0
     found = df.stat.freqItems([column], support).first()
-    candidates = [c for c in (found[0] if found else []) if c is not None]
-    total = F.count(F.lit(1))
+    candidates = list(found[0]) if found else []
     if not candidates:
         return df.sparkSession.createDataFrame([], f"{column} string, share_estimate double")
-    picked = F.when(F.col(column).isin(candidates), F.col(column))
-    counts = df.groupBy(picked.alias(column)).agg(total.alias("__rows"))
+    named = [c for c in candidates if c is not None]
+    value = F.col(column)
+    chosen = value.isin(named) if named else F.lit(False)
+    if len(named) < len(candidates):
+        chosen = chosen | value.isNull()
+    counts = df.groupBy(chosen.alias("__chosen"), F.when(chosen, value).alias(column)).agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
     # At most len(candidates) + 1 grouped rows reach the window below.
     return (
         counts.withColumn("__all", F.sum("__rows").over(_everything()))
-        .where(F.col(column).isNotNull())
+        .where(F.col("__chosen"))
         .select(column, (F.col("__rows") / F.col("__all")).alias("share_estimate"))
         .where(F.col("share_estimate") >= F.lit(min_share))
     )

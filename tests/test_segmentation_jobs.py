@@ -208,3 +208,12 @@ def test_fitted_centres_count_every_region(spark, small):
     sizes = segments.cluster_sizes(spark, small).collect()
     assert len(centres) <= 3
     assert sum(r.members for r in centres) == sum(r.members for r in sizes)
+
+
+def test_a_heavy_missing_region_is_its_own_group(spark):
+    from equimetrics.operators.approx import heavy_hitters
+
+    # made-up rows: a NULL region holds 30%, "A" 60%, and ten rare regions 1% each
+    rows = [(None,)] * 30 + [("A",)] * 60 + [(f"R{i}",) for i in range(10)]
+    got = {r.region: r.share_estimate for r in heavy_hitters(spark.createDataFrame(rows, "region string"), "region", 0.05).collect()}
+    assert got == {None: 0.3, "A": 0.6}
