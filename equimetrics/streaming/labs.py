@@ -57,8 +57,13 @@ def junior_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.csv(folder)
 
 
-def _run(query, checkpoint: str) -> StreamingQuery:
-    return query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Default trigger: process everything available, then stop (catch-up runs and tests).  For continuous
+# operation pass e.g. {"processingTime": "1 minute"}.
+CATCH_UP = {"availableNow": True}
+
+
+def _run(query, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return query.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
 
 
 def start_lab_rollup(
@@ -70,6 +75,7 @@ def start_lab_rollup(
     checkpoint: str,
     files_per_batch: int | None = None,
     period: int = schemas.JUNIOR_LAB_PERIOD,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running laboratory totals of both levels per canonical region.
 
@@ -103,7 +109,7 @@ def start_lab_rollup(
         )
         table.replace(totals.select("region", F.col("lab_sd").cast("bigint"), "lab_smp"), f"batch-{batch_id}")
 
-    return _run(per_spelling.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _run(per_spelling.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
 def start_monthly_counts(
@@ -112,6 +118,7 @@ def start_monthly_counts(
     table: MaintainedTable,
     checkpoint: str,
     files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Report rows and laboratories received per calendar month of ``reported_at``."""
     rows = primary_stream(spark, primary_folder, files_per_batch)
@@ -123,7 +130,7 @@ def start_monthly_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.replace(batch, f"batch-{batch_id}")
 
-    return _run(monthly.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _run(monthly.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
 def start_latest_reports(
@@ -132,6 +139,7 @@ def start_latest_reports(
     table: MaintainedTable,
     checkpoint: str,
     files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the latest version of every report up to date.
 
@@ -148,4 +156,4 @@ def start_latest_reports(
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.merge_latest(batch, f"batch-{batch_id}")
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return _run(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
