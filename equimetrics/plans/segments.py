@@ -187,6 +187,7 @@ def region_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_segmentation(spark: SparkSession, folder: str, init: str = "mllib") -> Segmentation:
+    """The one fitted segmentation of the gold regions, shared by the export, report and evaluation jobs."""
     return segment_rows(gold_rows(load_region_sources(spark, folder)), init=init)
 
 
