@@ -111,7 +111,11 @@ def junior_lab_rollup_rows(
 
 
 def silver_rows(sources: RegionSources, period: int = schemas.JUNIOR_LAB_PERIOD) -> DataFrame:
-    """One silver row per region key present in all six sources (repeated keys multiply)."""
+    """One silver row per region key present in all six sources (repeated keys multiply).
+
+    Sources whose columns or types are not as declared stop here, before any Spark job.
+    """
+    require_valid(sources)
     src = sources.conformed()
     gross = normalize_key(src.gross_enrolment, "region")
     net = normalize_key(src.net_enrolment, "region")

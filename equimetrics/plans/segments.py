@@ -288,9 +288,16 @@ def members_rows(labelled: DataFrame, n: int = 50) -> DataFrame:
     return labelled.select("cluster", "region").orderBy("cluster", "region").limit(n)
 
 
-def evaluate_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, silhouette and feature profile of every cluster of the region segmentation."""
-    seg = region_segmentation(spark, folder)
+def evaluate_segments(spark: SparkSession, folder: str, segmentation: Segmentation | None = None) -> DataFrame:
+    """Size, silhouette and feature profile of every cluster of the region segmentation.
+
+    Pass the segmentation that was exported to score exactly its labels; without one, this run's own
+    is fitted, exported and scored.
+    """
+    seg = segmentation
+    if seg is None:
+        seg = region_segmentation(spark, folder)
+        export_segments(seg, fresh_dir(spark, "segments"))
     for r in members_rows(seg.labelled).collect():
         log.info("cluster %s: %s", r["cluster"], r["region"])
     return evaluation_rows(seg.labelled)

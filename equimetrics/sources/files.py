@@ -40,15 +40,17 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a declared schema; an empty field reads as NULL.
 
-    Lines with another number of fields than the schema, and values that do not
-    parse as their declared type, fail the read instead of being padded or
-    nulled silently.  ``schema=None`` infers the types instead, which costs an
+    Lines with another number of fields than the schema, values that do not
+    parse as their declared type, and a header with other names or another
+    order fail the read instead of being padded, nulled or mixed up silently.
+    For that every column is parsed, also where a query needs only some.  ``schema=None`` infers the types instead, which costs an
     extra pass over the files and is meant for exploring an unknown extract.
     """
     reader = spark.read.options(header=str(header).lower(), **_KEEP_PADDING)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    strict = {"mode": "FAILFAST", "columnPruning": "false", "enforceSchema": str(not header).lower()}
+    return reader.schema(schema).options(**strict).csv(path)
 
 
 def read_headerless(spark: SparkSession, path: str, width: int) -> DataFrame:

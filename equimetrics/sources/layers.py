@@ -71,7 +71,9 @@ class LayerStore:
                     .collect()
                 )
                 self._known = [r.asDict() for r in rows]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._known = []
         return list(self._known)
 

@@ -3,16 +3,21 @@
 The file sources and the aggregation state are checkpointed by Structured
 Streaming itself, so a restarted query neither loses nor re-reads a file.
 Results leave each micro-batch through ``foreachBatch`` into a
-``MaintainedTable`` tagged with the batch id, which makes the sink
-idempotent: a batch replayed after a failure is skipped.
+``MaintainedTable`` tagged with the stream's id and the batch id, which makes
+the sink idempotent: a batch replayed after a failure is not applied twice.
+The stream's id is kept with its checkpoint, so a new checkpoint's batches are
+never taken for those of an earlier one.
 
 No watermark is set: late rows (old periods, late ``reported_at``) must
-still count, so the state keeps every key.  The state is at spelling,
-month or report grain, never at row grain.
+still count, so the totals keep every key.  Their state is at spelling or
+month grain.  The latest reports need no state: the table has them.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equimetrics import schemas
 from equimetrics.functions.text import lenient_number
+from equimetrics.operators.cleaning import latest_per_key
 from equimetrics.operators.integration import canonical_rollup
 from equimetrics.plans.education import junior_lab_rows, primary_lab_rows
 from equimetrics.sources.maintained import MaintainedTable
@@ -50,7 +56,11 @@ def primary_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def junior_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Junior lab exports as header-less CSV files, twelve text fields per line."""
     reader = spark.readStream.schema(schemas.JUNIOR_LABS).options(
-        header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        header="false",
+        mode="FAILFAST",
+        columnPruning="false",
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -62,6 +72,20 @@ def junior_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 CATCH_UP = {"availableNow": True}
 
 
+def _apply_once(apply: Callable[[DataFrame, str], bool], checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that hands ``apply`` each batch with a tag of its own.
+
+    A batch that was applied before is still computed, because only that commits its state.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        metadata = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
+        if not apply(batch, f"{json.loads(metadata)['id']}-{batch_id}"):
+            batch.write.format("noop").mode("overwrite").save()
+
+    return publish
+
+
 def _run(query, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return query.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
 
@@ -100,16 +124,16 @@ def start_lab_rollup(
         F.sum("smp").alias("lab_smp"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, tag: str) -> bool:
         totals = canonical_rollup(
             batch.withColumnRenamed("spelling", "region"),
             "region",
             aliases,
             {"lab_sd": F.sum("lab_sd"), "lab_smp": F.sum("lab_smp")},
         )
-        table.replace(totals.select("region", F.col("lab_sd").cast("bigint"), "lab_smp"), f"batch-{batch_id}")
+        return table.replace(totals.select("region", F.col("lab_sd").cast("bigint"), "lab_smp"), tag)
 
-    return _run(per_spelling.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+    return _run(per_spelling.writeStream.outputMode("complete").foreachBatch(_apply_once(publish, checkpoint)), checkpoint, trigger)
 
 
 def start_monthly_counts(
@@ -127,10 +151,7 @@ def start_monthly_counts(
         F.sum("total").cast("bigint").alias("labs"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, f"batch-{batch_id}")
-
-    return _run(monthly.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+    return _run(monthly.writeStream.outputMode("complete").foreachBatch(_apply_once(table.replace, checkpoint)), checkpoint, trigger)
 
 
 def start_latest_reports(
@@ -143,17 +164,13 @@ def start_latest_reports(
 ) -> StreamingQuery:
     """Keep the latest version of every report up to date.
 
-    The stream's state holds the latest version per report id; in update
-    mode each batch emits only the reports it changed, which are upserted
-    into the maintained table (latest ``reported_at`` wins there too).
+    Each batch is reduced to its latest version per report id and merged into
+    the maintained table, where the latest ``reported_at`` wins as well.  The
+    stream itself keeps no state, however many reports there are.
     """
     rows = primary_stream(spark, primary_folder, files_per_batch)
-    others = [c for c in rows.columns if c != "report_id"]
-    latest = rows.groupBy("report_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col("reported_at")).alias("r")
-    ).select("report_id", *[F.col("r")[c].alias(c) for c in others])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.merge_latest(batch, f"batch-{batch_id}")
+    def publish(batch: DataFrame, tag: str) -> bool:
+        return table.merge_latest(latest_per_key(batch, ["report_id"], "reported_at"), tag)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
+    return _run(rows.writeStream.foreachBatch(_apply_once(publish, checkpoint)), checkpoint, trigger)

@@ -71,3 +71,40 @@ def test_lab_rollup_stream_equals_batch_rollups(spark, tmp_path, aliases):
     got = {r.region: (r.lab_sd, r.lab_smp) for r in table.current().collect()}
     assert got == {k: (sd.get(k), smp.get(k)) for k in set(sd) | set(smp)}
     assert got["A"] == (12, 4.0)  # both versions of report 1 count, as the source holds them
+
+
+def _start(name, spark, tmp_path, aliases, checkpoint):
+    """Start one of the streams over the reports in ``in`` and return its table."""
+    reports, store, checkpoint = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / checkpoint)
+    if name == "latest":
+        table = MaintainedTable(spark, store, ["report_id"], "reported_at", schemas.PRIMARY_LABS)
+        labs.start_latest_reports(spark, reports, table, checkpoint).awaitTermination()
+    elif name == "monthly":
+        table = MaintainedTable(spark, store, ["month"], "month", labs.MONTHLY)
+        labs.start_monthly_counts(spark, reports, table, checkpoint).awaitTermination()
+    else:
+        table = MaintainedTable(spark, store, ["region"], "region", labs.LAB_TOTALS)
+        junior = str(tmp_path / "junior")
+        labs.start_lab_rollup(spark, reports, junior, aliases, table, checkpoint).awaitTermination()
+    return sorted(map(str, table.current().collect()))
+
+
+@pytest.mark.parametrize("restart", ["before the stream's commit", "with a new checkpoint"])
+@pytest.mark.parametrize("name", ["latest", "monthly", "rollup"])
+def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, aliases, name, restart):
+    _junior(spark).write.csv(str(tmp_path / "junior"))
+    parts = _in_two_parts(_reports(spark), str(tmp_path / "in"), True)
+    next(parts)
+    _start(name, spark, tmp_path, aliases, "first")
+    checkpoint = "first"
+    if restart == "with a new checkpoint":
+        checkpoint = "second"
+    else:
+        for commit in (tmp_path / "first" / "commits").iterdir():
+            commit.unlink()
+    next(parts)
+    got = _start(name, spark, tmp_path, aliases, checkpoint)
+    (tmp_path / "fresh").mkdir()
+    for folder in ("in", "junior"):
+        (tmp_path / "fresh" / folder).symlink_to(tmp_path / folder)
+    assert got == _start(name, spark, tmp_path / "fresh", aliases, "only")
