@@ -27,8 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equimetrics.llm.token_counts import byte_characters
+
 BASE = -1
-CACHED_STRINGS = 400_000
+END = "\n"  # stands for the word-end mark; no token holds a line break
+CACHED_STRINGS = 125_000
 CACHED_ARCS = 1_000_000
 # White space that separates words; Python's str.split() also splits at these four separators.
 OTHER_SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -47,12 +50,19 @@ class MergeAutomaton:
         for rank, (left, right) in enumerate(merges):
             self._add_gadget(rank, vocab[left], vocab[right], vocab[left + right])
         self.arcs: dict[tuple[int, int], bool] = {}
-        # Every beginning of a token, with the token's id or None: tells how far to look for arcs.
-        self.beginnings: dict[str, int | None] = {}
-        for token, token_id in vocab.items():
-            for end in range(1, len(token)):
-                self.beginnings.setdefault(token[:end], None)
-            self.beginnings[token] = token_id
+        # The word-end mark counts as one character, so that no token can end within it.
+        names = {token_id: token[: -len(word_end)] + END if word_end and token.endswith(word_end) else token for token, token_id in vocab.items()}
+        self.length = {token_id: len(name) for token_id, name in names.items()}
+        ids = {name: token_id for token_id, name in names.items()}
+        self.longest: dict[str, int | None] = {}  # by beginning of a token: the longest token in it
+        self.shorter: dict[int, int | None] = {}  # the next shorter token that a token begins with
+        for name in sorted(ids, key=len):
+            inner = None
+            for end in range(1, len(name)):
+                inner = ids.get(name[:end], inner)
+                self.longest.setdefault(name[:end], inner)
+            self.longest[name] = ids[name]
+            self.shorter[ids[name]] = inner
 
     def _add_gadget(self, rank: int, left: int, right: int, merged: int) -> None:
         self.made_by[merged], self.parts[merged] = rank, (left, right)
@@ -60,11 +70,9 @@ class MergeAutomaton:
 
     def has_arc(self, before: int, token: int) -> bool:
         """Whether ``token`` can be read in the state that ``before`` leads to."""
-        known = self.arcs.get((before, token))
-        if known is None:
-            if len(self.arcs) >= CACHED_ARCS:
-                self.arcs.clear()
-            known = self.arcs[before, token] = self._resolve(before, token)
+        if len(self.arcs) >= CACHED_ARCS:
+            self.arcs.clear()
+        known = self.arcs[before, token] = self._resolve(before, token)
         return known
 
     def _resolve(self, before: int, token: int) -> bool:
@@ -85,53 +93,61 @@ class MergeAutomaton:
         Takes the longest arc first and steps back where a position leads nowhere.  A position that
         led nowhere once is never tried again, so the walk stays linear.
         """
-        text = word + self.word_end
-        size, last, beginnings, has_arc = len(text), len(word), self.beginnings, self.has_arc
+        text = word + END if self.word_end else word
+        size, longest, shorter, length = len(text), self.longest, self.shorter, self.length
+        arcs, has_arc = self.arcs, self.has_arc
         tokens: list[int] = []
-        open_arcs: list[list[tuple[int, int]]] = []  # by token taken: shorter arcs from where it starts
-        starts: list[int] = []
         nowhere: set[int] = set()
         at = 0
         while at < size:
-            arcs = []
-            for end in range(at + 1, size + 1):
-                token = beginnings.get(text[at:end], BASE)
-                if token == BASE:
-                    break
-                if token is not None and (end < last or end == size):
-                    arcs.append((end, token))
+            end = at + 1
+            while end <= size and text[at:end] in longest:
+                end += 1
+            token = longest.get(text[at : end - 1])
             while True:
-                while arcs:
-                    end, token = arcs.pop()
-                    if end not in nowhere and (not tokens or has_arc(tokens[-1], token)):
-                        break
-                else:
-                    if not tokens:
-                        raise ValueError(f"the vocabulary has no symbol for a part of {word[:40]!r}")
-                    nowhere.add(at)
-                    tokens.pop()
-                    arcs = open_arcs.pop()
-                    at = starts.pop()
-                    continue
-                break
+                while token is not None:
+                    if at + length[token] not in nowhere:
+                        if not tokens:
+                            break
+                        pair = (tokens[-1], token)
+                        if arcs[pair] if pair in arcs else has_arc(*pair):
+                            break
+                    token = shorter[token]
+                if token is not None:
+                    break
+                if not tokens:
+                    raise ValueError(f"the vocabulary has no symbol for a part of {word[:40]!r}")
+                nowhere.add(at)
+                last = tokens.pop()
+                at -= length[last]
+                token = shorter[last]
             tokens.append(token)
-            open_arcs.append(arcs)
-            starts.append(at)
-            at = end
+            at += length[token]
         return tokens
 
 
+BYTE_NAMES = {byte: character for character, byte in byte_characters().items()}
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# How lower-case word vocabularies split a text.
+LOWER_CASE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class _Packed(dict):
-    """Packed token ids by string, filled by ``encode`` as strings come up; it never holds more than a set number."""
+    """Packed token ids by string, filled by ``encode`` as strings come up.
+
+    When it is full, what it holds becomes the older half, and only strings that come up again move on.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, string: str) -> bytes:
         if len(self) >= CACHED_STRINGS:
+            self.older = dict(self)
             self.clear()
-        packed = self.encode(string)
+        packed = self.older.get(string) or self.encode(string)
         if len(string) <= 100:
             self[string] = packed
         return packed
@@ -159,7 +175,21 @@ class Codec:
         self.labels = self.automaton.label | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special_string = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.words = _Packed(lambda word: b"".join([t.to_bytes(4, "little") for t in self.automaton.encode_word(word)]))
-        self.chunks = _Packed(lambda chunk: b"".join([self.words[word] for word, _ in self.split(self.normalize(chunk))]))
+        self.chunks = _Packed(lambda chunk: b"".join(map(self.words.__getitem__, self.split_chunk(chunk))))
+        splitter = spec["pre_tokenizer"]["pretokenizers"][0] if spec["pre_tokenizer"].get("pretokenizers") else {}
+        steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        self.plain_words = steps == ["NFC", "Replace", "Lowercase"] and splitter.get("pattern", {}).get("Regex") == LOWER_CASE_SPLIT
+        self.byte_names = {c: "".join(BYTE_NAMES[b] for b in chr(c).encode()) for c in range(128, 256)}
+
+    def split_chunk(self, chunk: str) -> list[str]:
+        """The chunk's words in byte-level characters, normalized and split as the vocabulary file says."""
+        if self.plain_words:
+            # Latin-1 letters with ASCII punctuation after them: the usual case needs no general rules.
+            letters = chunk.rstrip(PUNCTUATION)
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
+                word = letters.lower().translate(self.byte_names)
+                return [word, chunk[len(letters) :]] if len(letters) < len(chunk) else [word]
+        return [word for word, _ in self.split(self.normalize(chunk))]
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
