@@ -21,8 +21,8 @@ import json
 import re
 from collections.abc import Callable
 
+import ahocorasick
 import numpy as np
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +63,10 @@ class MergeAutomaton:
                 self.longest.setdefault(name[:end], inner)
             self.longest[name] = ids[name]
             self.shorter[ids[name]] = inner
+        self.symbols = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)  # reads as far as any token goes
+        for name in ids:
+            self.symbols.add_word(name)
+        self.reach = max(map(len, ids), default=0)
 
     def _add_gadget(self, rank: int, left: int, right: int, merged: int) -> None:
         self.made_by[merged], self.parts[merged] = rank, (left, right)
@@ -95,22 +99,20 @@ class MergeAutomaton:
         """
         text = word + END if self.word_end else word
         size, longest, shorter, length = len(text), self.longest, self.shorter, self.length
-        arcs, has_arc = self.arcs, self.has_arc
+        arcs, has_arc, readable, reach = self.arcs, self.has_arc, self.symbols.longest_prefix, self.reach
         tokens: list[int] = []
         nowhere: set[int] = set()
         at = 0
         while at < size:
-            end = at + 1
-            while end <= size and text[at:end] in longest:
-                end += 1
-            token = longest.get(text[at : end - 1])
+            rest = text[at : at + reach]
+            token = longest.get(rest[: readable(rest)])
             while True:
                 while token is not None:
                     if at + length[token] not in nowhere:
                         if not tokens:
                             break
-                        pair = (tokens[-1], token)
-                        if arcs[pair] if pair in arcs else has_arc(*pair):
+                        known = arcs.get((tokens[-1], token))
+                        if has_arc(tokens[-1], token) if known is None else known:
                             break
                     token = shorter[token]
                 if token is not None:
@@ -174,7 +176,8 @@ class Codec:
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
         self.labels = self.automaton.label | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special_string = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.words = _Packed(lambda word: b"".join([t.to_bytes(4, "little") for t in self.automaton.encode_word(word)]))
+        packed = {token_id: token_id.to_bytes(4, "little") for token_id in self.automaton.label}
+        self.words = _Packed(lambda word: b"".join([packed[token] for token in self.automaton.encode_word(word)]))
         self.chunks = _Packed(lambda chunk: b"".join(map(self.words.__getitem__, self.split_chunk(chunk))))
         splitter = spec["pre_tokenizer"]["pretokenizers"][0] if spec["pre_tokenizer"].get("pretokenizers") else {}
         steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
@@ -187,7 +190,7 @@ class Codec:
             # Latin-1 letters with ASCII punctuation after them: the usual case needs no general rules.
             letters = chunk.rstrip(PUNCTUATION)
             if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
-                word = letters.lower().translate(self.byte_names)
+                word = letters.lower() if letters.isascii() else letters.lower().translate(self.byte_names)
                 return [word, chunk[len(letters) :]] if len(letters) < len(chunk) else [word]
         return [word for word, _ in self.split(self.normalize(chunk))]
 
@@ -218,7 +221,6 @@ def _read(vocabulary: str) -> str:
         return file.read()
 
 
-
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", packed_col: str = "token_ids") -> DataFrame:
     """The documents with their token ids packed as little-endian unsigned 32-bit integers (binary).
 
