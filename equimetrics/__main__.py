@@ -6,6 +6,10 @@
 ``folder`` holds the raw tables as ``<name>.parquet``.  With ``--output`` the
 job's result is written there as Parquet (replacing it); otherwise its first
 rows are printed.  ``--list`` names the available jobs.
+
+    python -m equimetrics study <folder with CSV extracts> --output PATH
+
+runs the whole study and publishes its layers, exports and evaluation under PATH.
 """
 
 from __future__ import annotations
@@ -17,13 +21,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equimetrics.plans import education, nations, region_checks, segments
+from equimetrics.plans import education, lab_reporting, nations, region_checks, segments, study
 
 
 def jobs() -> dict:
     """Every function of the plan modules that takes ``(spark, folder)`` and returns a DataFrame."""
     found = {}
-    for module in (education, region_checks, segments, nations):
+    for module in (education, lab_reporting, region_checks, segments, nations):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -45,10 +49,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return 0
-    if args.job not in available or not args.folder:
+    if args.job == "study" and not args.output:
+        parser.error("the study needs --output")
+    if args.job not in [*available, "study"] or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; use --list")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"equimetrics {args.job}").getOrCreate()
+    if args.job == "study":
+        study.run_study(spark, args.folder, args.output).show(args.show, truncate=False)
+        return 0
     result = available[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -48,8 +48,3 @@ def new_run_id() -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/equimetrics/{name}-{new_run_id()}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: it writes under the shared root."""
-    shared_root(spark)

@@ -43,8 +43,9 @@ def read_csv(
     Lines with another number of fields than the schema, values that do not
     parse as their declared type, and a header with other names or another
     order fail the read instead of being padded, nulled or mixed up silently.
-    For that every column is parsed, also where a query needs only some.  ``schema=None`` infers the types instead, which costs an
-    extra pass over the files and is meant for exploring an unknown extract.
+    For that every column is parsed, also where a query needs only some.
+    ``schema=None`` infers the types instead, which costs an extra pass over
+    the files and is meant for exploring an unknown extract.
     """
     reader = spark.read.options(header=str(header).lower(), **_KEEP_PADDING)
     if schema is None:
@@ -53,6 +54,17 @@ def read_csv(
     return reader.schema(schema).options(**strict).csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV whose columns may stand in any order, among others; a missing one is an error."""
+    names = spark.read.options(header="true", **_KEEP_PADDING).csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    declared = {f.name: f for f in schema.fields}
+    found = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in names])
+    return read_csv(spark, path, found).select(*declared)
+
+
 def read_headerless(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Read a header-less CSV export as ``width`` text columns ``_c0`` .. ``_c{width-1}``.
 

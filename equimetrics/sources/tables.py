@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from equimetrics import schemas
+from equimetrics.sources.files import read_csv, read_csv_by_name
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,14 +82,14 @@ HEADERLESS = {"junior_labs"}
 def load_region_extracts(spark: SparkSession, folder: str) -> RegionSources:
     """Read the seven raw CSV extracts ``<folder>/<source>/`` with their declared schemas.
 
-    Every source has a header row except the junior lab export, which is read
-    as twelve text fields per line.  Padding inside fields is kept.
+    Every source has a header row, whose columns may stand in any order, except
+    the junior lab export, which is read as twelve text fields per line.
+    Padding inside fields is kept.
     """
-    from equimetrics.sources.files import read_csv
-
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in DECLARED}
     return RegionSources(
         **{
-            name: read_csv(spark, f"{folder.rstrip('/')}/{name}", schema, header=name not in HEADERLESS)
+            name: read_csv(spark, paths[name], schema, header=False) if name in HEADERLESS else read_csv_by_name(spark, paths[name], schema)
             for name, schema in DECLARED.items()
         }
     )

@@ -113,6 +113,21 @@ def test_embedding_segments_cover_every_vector(spark, small):
     assert {r.cluster for r in df.select("cluster").distinct().collect()} <= {0, 1, 2}
 
 
+def test_customers_without_orders_have_no_profile(spark):
+    # made-up orders: customer 1 has one with two lines, customer 2 one without lines, customer 3 none
+    customer = spark.createDataFrame([(1,), (2,), (3,)], "c_custkey long")
+    orders = spark.createDataFrame([(10, 1, "1-URGENT", "F"), (11, 2, "5-LOW", "O")], "o_orderkey long, o_custkey long, o_orderpriority string, o_orderstatus string")
+    lines = spark.createDataFrame([(10, 4.0, "R"), (10, 2.0, "N")], "l_orderkey long, l_quantity double, l_returnflag string").withColumn("l_shipdate", F.lit("1998-05-01").cast("date"))
+    got = {r.c_custkey: tuple(r)[1:] for r in nations.customer_profile_rows(customer, orders, lines).collect()}
+    assert got == {1: (1.0, 1.0, 1.0, 2.0, 3.0, 0.5), 2: (1.0, 0.0, 0.0, 0.0, None, None), 3: (None,) * 6}
+
+
+def test_customer_segments_cover_every_customer_with_line_items(spark, small):
+    got = {r.c_custkey for r in nations.customer_segments(spark, small).collect()}
+    orders, lines = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("orders", "lineitem"))
+    assert got == {r.o_custkey for r in orders.join(lines, F.col("o_orderkey") == F.col("l_orderkey")).select("o_custkey").distinct().collect()}
+
+
 def test_approximate_answers_stay_within_their_bounds(spark, medium):
     src = load_region_sources(spark, medium)
     from equimetrics.operators.cleaning import is_data_row, map_aliases
