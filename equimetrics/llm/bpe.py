@@ -30,9 +30,10 @@ from pyspark.sql import types as T
 from equimetrics.llm.token_counts import byte_characters
 
 BASE = -1
+START = -1  # the state before a word's first token
 END = "\n"  # stands for the word-end mark; no token holds a line break
-CACHED_STRINGS = 125_000
-CACHED_ARCS = 1_000_000
+CACHED_STRINGS = 250_000
+CACHED_TRANSITIONS = 1_000_000
 # White space that separates words; Python's str.split() also splits at these four separators.
 OTHER_SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
@@ -49,7 +50,7 @@ class MergeAutomaton:
         self.taken_away: dict[tuple[int, int], int] = {}  # (token before, token): the merge that removed the arc
         for rank, (left, right) in enumerate(merges):
             self._add_gadget(rank, vocab[left], vocab[right], vocab[left + right])
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.transitions = _Transitions(self)
         # The word-end mark counts as one character, so that no token can end within it.
         names = {token_id: token[: -len(word_end)] + END if word_end and token.endswith(word_end) else token for token, token_id in vocab.items()}
         self.length = {token_id: len(name) for token_id, name in names.items()}
@@ -74,12 +75,6 @@ class MergeAutomaton:
 
     def has_arc(self, before: int, token: int) -> bool:
         """Whether ``token`` can be read in the state that ``before`` leads to."""
-        if len(self.arcs) >= CACHED_ARCS:
-            self.arcs.clear()
-        known = self.arcs[before, token] = self._resolve(before, token)
-        return known
-
-    def _resolve(self, before: int, token: int) -> bool:
         compiled = len(self.taken_away)  # the state is the one that this many merges had made
         while self.taken_away.get((before, token), compiled) >= compiled:
             state_made, arc_made = self.made_by[before], self.made_by[token]
@@ -99,39 +94,51 @@ class MergeAutomaton:
         """
         text = word + END if self.word_end else word
         size, longest, shorter, length = len(text), self.longest, self.shorter, self.length
-        arcs, has_arc, readable, reach = self.arcs, self.has_arc, self.symbols.longest_prefix, self.reach
-        tokens: list[int] = []
+        transitions, readable, reach = self.transitions, self.symbols.longest_prefix, self.reach
+        tokens = [START]
+        before = START
         nowhere: set[int] = set()
         at = 0
         while at < size:
             rest = text[at : at + reach]
-            token = longest.get(rest[: readable(rest)])
-            while True:
-                while token is not None:
-                    if at + length[token] not in nowhere:
-                        if not tokens:
-                            break
-                        known = arcs.get((tokens[-1], token))
-                        if has_arc(tokens[-1], token) if known is None else known:
-                            break
-                    token = shorter[token]
-                if token is not None:
-                    break
-                if not tokens:
-                    raise ValueError(f"the vocabulary has no symbol for a part of {word[:40]!r}")
-                nowhere.add(at)
-                last = tokens.pop()
-                at -= length[last]
-                token = shorter[last]
+            token = transitions[before, longest.get(rest[: readable(rest)])]
+            while token is None or (nowhere and at + length[token] in nowhere):
+                if token is None:
+                    if before == START:
+                        raise ValueError(f"the vocabulary has no symbol for a part of {word[:40]!r}")
+                    nowhere.add(at)
+                    token = tokens.pop()
+                    at -= length[token]
+                    before = tokens[-1]
+                token = transitions[before, shorter[token]]
             tokens.append(token)
+            before = token
             at += length[token]
-        return tokens
+        return tokens[1:]
+
+
+class _Transitions(dict):
+    """By state and longest token ahead: the longest arc that the state has there, or None."""
+
+    def __init__(self, automaton: MergeAutomaton) -> None:
+        super().__init__()
+        self.automaton = automaton
+
+    def __missing__(self, step: tuple[int, int | None]) -> int | None:
+        before, token = step
+        while token is not None and before != START and not self.automaton.has_arc(before, token):
+            token = self.automaton.shorter[token]
+        if len(self) >= CACHED_TRANSITIONS:
+            self.clear()
+        self[step] = token
+        return token
 
 
 BYTE_NAMES = {byte: character for character, byte in byte_characters().items()}
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-# How lower-case word vocabularies split a text.
+# How lower-case word vocabularies split a text, and the same for lower-case Latin-1 text.
 LOWER_CASE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS, NUMBERS, SPACE = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+LATIN_WORD = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^{SPACE}{LETTERS}{NUMBERS}]+")
 
 
 class _Packed(dict):
@@ -176,35 +183,30 @@ class Codec:
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
         self.labels = self.automaton.label | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special_string = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        packed = {token_id: token_id.to_bytes(4, "little") for token_id in self.automaton.label}
-        self.words = _Packed(lambda word: b"".join([packed[token] for token in self.automaton.encode_word(word)]))
-        self.chunks = _Packed(lambda chunk: b"".join(map(self.words.__getitem__, self.split_chunk(chunk))))
+        self.packed = {token_id: token_id.to_bytes(4, "little") for token_id in self.automaton.label}
+        self.chunks = _Packed(lambda chunk: b"".join([self.encode_word(word) for word, _ in self.split(self.normalize(chunk))]))
+        self.latin_words = _Packed(lambda word: self.encode_word(word.translate(self.byte_names)))
         splitter = spec["pre_tokenizer"]["pretokenizers"][0] if spec["pre_tokenizer"].get("pretokenizers") else {}
         steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
         self.plain_words = steps == ["NFC", "Replace", "Lowercase"] and splitter.get("pattern", {}).get("Regex") == LOWER_CASE_SPLIT
-        self.byte_names = {c: "".join(BYTE_NAMES[b] for b in chr(c).encode()) for c in range(128, 256)}
-
-    def split_chunk(self, chunk: str) -> list[str]:
-        """The chunk's words in byte-level characters, normalized and split as the vocabulary file says."""
-        if self.plain_words:
-            # Latin-1 letters with ASCII punctuation after them: the usual case needs no general rules.
-            letters = chunk.rstrip(PUNCTUATION)
-            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
-                word = letters.lower() if letters.isascii() else letters.lower().translate(self.byte_names)
-                return [word, chunk[len(letters) :]] if len(letters) < len(chunk) else [word]
-        return [word for word, _ in self.split(self.normalize(chunk))]
+        self.byte_names = {c: "".join(BYTE_NAMES[b] for b in chr(c).encode()) for c in range(256)}
+
+    def encode_word(self, word: str) -> bytes:
+        """The packed ids of one word in byte-level characters."""
+        return b"".join([self.packed[token] for token in self.automaton.encode_word(word)])
+
+    def encode_plain(self, text: str) -> bytes:
+        """The packed ids of a text without special strings."""
+        if self.plain_words and (text.isascii() or max(text) < "\u0100"):
+            return b"".join(map(self.latin_words.__getitem__, LATIN_WORD.findall(text.lower())))  # needs no general rules
+        chunks = CHUNK.findall(text) if OTHER_SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.chunks.__getitem__, chunks))
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        parts = self.special_string.split(text) if any(s in text for s in self.special) else [text]
-        packed = []
-        for part in parts:
-            if part in self.special:
-                packed.append(self.special[part])
-            else:
-                chunks = CHUNK.findall(part) if OTHER_SEPARATORS.search(part) else part.split()
-                packed.extend(map(self.chunks.__getitem__, chunks))
-        return b"".join(packed)
+        if not any(s in text for s in self.special):
+            return self.encode_plain(text)
+        return b"".join([self.special.get(part) or self.encode_plain(part) for part in self.special_string.split(text)])
 
     def decode(self, packed: bytes) -> str:
         """The labels of the ids' arcs, special tokens included."""
