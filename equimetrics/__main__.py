@@ -21,13 +21,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equimetrics.plans import education, lab_reporting, nations, region_checks, segments, study
+from equimetrics.plans import education, lab_reporting, nations, reconciliation, region_checks, segments, stability, study
 
 
 def jobs() -> dict:
     """Every function of the plan modules that takes ``(spark, folder)`` and returns a DataFrame."""
     found = {}
-    for module in (education, lab_reporting, region_checks, segments, nations):
+    for module in (education, lab_reporting, reconciliation, region_checks, segments, stability, nations):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

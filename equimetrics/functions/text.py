@@ -49,3 +49,8 @@ def normalized_key(c: str | Column) -> Column:
     spaces and inner runs of spaces are kept, as the enrolment keys require.
     """
     return F.upper(F.trim(_col(c)))
+
+
+def name_key(c: str | Column) -> Column:
+    """Upper-case name with tabs, no-break spaces and runs of spaces as one space, and none outside."""
+    return F.upper(F.trim(F.regexp_replace(_col(c), "[ \t\u00a0]+", " ")))
