@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,20 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("regions"))
 
 
-def approx_median_by(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
+def approx_median_by(
+    df: DataFrame, key: str, value: str, rename: Callable[[DataFrame], DataFrame] = lambda sketches: sketches, size: int = 2000
+) -> DataFrame:
     """Per key: exact count of non-NULL values and an approximate median among them.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per key and
-    partition, so a key holding a third of the rows is summarized map-side
-    instead of being collected into one task.  The rank error is at most
-    ``n / accuracy``.
+    Each key and partition keeps a mergeable KLL quantile sketch, so a key holding a third of the
+    rows is summarized map-side instead of being collected into one task.  ``rename`` may map keys
+    to others; it sees one sketch per key, and the sketches of keys that become one are merged.
+    With the default size the rank error is about 0.3 percent; up to that many values it is exact.
     """
-    v = F.col(value)
-    return (
-        df.where(v.isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count(v).alias("n"),
-            F.percentile_approx(v, 0.5, accuracy).alias("median"),
-        )
-    )
+    v = F.col(value).cast("double")
+    sketches = df.where(v.isNotNull()).groupBy(key).agg(F.count(v).alias("n"), F.kll_sketch_agg_double(v, size).alias("sketch"))
+    merged = rename(sketches).groupBy(key).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    return merged.select(key, "n", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median"))
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:

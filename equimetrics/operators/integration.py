@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from equimetrics.operators.cleaning import map_aliases
 
 
-def sum_by(df: DataFrame, keys: list[str], value: str | Column, name: str) -> DataFrame:
-    """Sum ``value`` per key: NULLs are skipped, and an all-NULL group gives NULL."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sum(v).alias(name))
-
-
 def canonical_rollup(
     df: DataFrame,
     spelling: str,

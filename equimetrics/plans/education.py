@@ -223,7 +223,9 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver twice in replace mode to a fresh folder and read what is left."""
-    silver = silver_rows(load_region_sources(spark, folder))
+    once = fresh_dir(spark, "silver-once")
+    write_parquet(silver_rows(load_region_sources(spark, folder)), once)
+    silver = read_parquet(spark, once)
     target = fresh_dir(spark, "silver-parquet")
     write_parquet(silver, target)
     write_parquet(silver, target)

@@ -40,7 +40,7 @@ from equimetrics.plans.education import (
     primary_lab_rows,
 )
 from equimetrics.session import fresh_dir
-from equimetrics.sources.files import write_parquet
+from equimetrics.sources.files import read_parquet, write_parquet
 from equimetrics.sources.tables import load_region_sources
 
 log = logging.getLogger(__name__)
@@ -85,8 +85,10 @@ def deduplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def top_regions_by_lab_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` regions (as written) with the most junior lab data rows, and their share."""
     data = load_region_sources(spark, folder).junior_labs.where(is_data_row("_c0"))
-    total = data.count()
-    counts = data.groupBy(F.col("_c1").alias("region")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = fresh_dir(spark, "rows-per-region")
+    write_parquet(data.groupBy(F.col("_c1").alias("region")).agg(F.count(F.lit(1)).alias("rows")), counted)
+    counts = read_parquet(spark, counted)
+    total = counts.agg(F.sum("rows")).first()[0]
     top = counts.orderBy(F.desc("rows"), F.asc("region")).limit(n)
     # The window below sees only the n rows kept by the top-n, never all regions.
     ranked = Window.orderBy(F.desc("rows"), F.asc("region"))
@@ -278,7 +280,7 @@ def approx_lab_median_per_region(spark: SparkSession, folder: str) -> DataFrame:
     rows = junior_lab_rows(src.junior_labs).select(
         F.col("_c1").alias("region"), lenient_number("_c11").alias("total")
     )
-    return approx_median_by(map_aliases(rows, "region", src.region_aliases), "region", "total")
+    return approx_median_by(rows, "region", "total", lambda spellings: map_aliases(spellings, "region", src.region_aliases))
 
 
 def approx_heavy_regions(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:

@@ -169,8 +169,12 @@ class Segmentation:
 
 def segment_rows(rows: DataFrame, init: str = "mllib", k: int = 3) -> Segmentation:
     """Cluster gold rows; rows with a missing or non-finite feature are set aside."""
-    everything = materialize(rows, "gold")
-    kept, aside = clustering_input(everything)
+    return segment_written(materialize(rows, "gold"), init, k)
+
+
+def segment_written(gold: DataFrame, init: str = "mllib", k: int = 3) -> Segmentation:
+    """As ``segment_rows``, for rows that are already written and cheap to read again."""
+    kept, aside = clustering_input(gold)
     model = fit_segments(kept, schemas.FEATURES, schemas.KEY, k=k, init=init)
     log.info("rows clustered: %d", model.standardizer.rows)
     return Segmentation(model, model.label(kept), aside)
@@ -434,18 +438,17 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) ->
     first = hash_start(points, "region", PCS, max(ks))
     fits = lloyd_many(points, PCS, {k: first[:k] for k in ks}, tol=1e-4)
     tagged = {k: points.withColumn("cluster", nearest(PCS, fits[k][0])) for k in ks}
-    stats_rows = reduce(
-        DataFrame.unionAll,
-        [
-            lab.groupBy("cluster").agg(
-                F.lit(k).alias("k"),
-                F.count(F.lit(1)).alias("n"),
-                *[F.avg(c).alias(f"m_{c}") for c in PCS],
-                *[F.var_pop(c).alias(f"v_{c}") for c in PCS],
-            )
-            for k, lab in tagged.items()
-        ],
-    ).collect()
+    labels = [F.struct(F.lit(k).alias("k"), nearest(PCS, fits[k][0]).alias("cluster")) for k in ks]
+    stats_rows = (
+        points.select(*PCS, F.inline(F.array(*labels)))
+        .groupBy("k", "cluster")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.avg(c).alias(f"m_{c}") for c in PCS],
+            *[F.var_pop(c).alias(f"v_{c}") for c in PCS],
+        )
+        .collect()
+    )
     stats: dict[int, dict[int, ClusterStats]] = {k: {} for k in ks}
     for r in stats_rows:
         stats[r["k"]][r["cluster"]] = ClusterStats(
@@ -571,7 +574,7 @@ def segment_model_apply(spark: SparkSession, folder: str) -> DataFrame:
     before labelling, so the saved model reaches all of gold.
     """
     gold = materialize(gold_rows(load_region_sources(spark, folder)))
-    seg = segment_rows(gold)
+    seg = segment_written(gold)
     path = save_model(spark, seg.model, fresh_dir(spark, "segment-model"))
     model = load_model(spark, path)
     filled = fill_missing_with_mean(gold, schemas.FEATURES).where(all_finite(schemas.FEATURES))
