@@ -1,13 +1,13 @@
 """Personal data: fixed formats as seeds, and contexts learned from them that reveal more.
 
-E-mail and IP addresses, card and phone numbers are found by format.  They seed a bootstrap: the
-words around a seed, together with the shape of what stands between them, are a lexical pattern.
-Patterns and the strings they surround (instances) form a graph.  Round by round, a pattern is
-trusted as far as its instances are known to be personal data, and an instance as far as its best
-pattern is trusted.  Strings with digits that no format covers, such as local account or phone
-notations, are reported where a well-supported pattern surrounds them.
-
-Scores are sums per pattern and per instance, so frequent contexts are summed before they move.
+E-mail and IP addresses, card and phone numbers are found by format.  They are the seeds: the
+words next to a seed on both sides are a lexical pattern, whatever stands between them.  Patterns
+and the strings they surround (instances) form a graph.  A pattern is trusted as far as its
+instances are seeds; what it reveals never adds to its own trust.  Strings with digits that no
+format covers, such as local account or phone notations, are reported where a trusted pattern
+surrounds them.
+
+Scores are sums per pattern, so frequent contexts are summed before they move.
 """
 
 from __future__ import annotations
@@ -29,11 +29,15 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DIGIT = re.compile(r"[0-9]")
-ROUNDS = 3
-LEAST_SEEDS = 3  # different known instances a pattern needs
-LEAST_TRUST = 0.8
+# A word with a digit, and the words with digits that follow it on the line, as in "0171 234 567".
+# It begins where a word begins, so that a long word is looked at once.
+NUMBERED = r"(?=[^\x20\x09-\x0D,;]*?[0-9])[^\x20\x09-\x0D,;]++"
+NUMBERS = re.compile(rf"(?<![^\x20\x09-\x0D,;]){NUMBERED}(?:(?<![.:!?])[\x20\t]++(?:[-/\u2013][\x20\t]++)?{NUMBERED})*+")
+OUTER = re.compile(r"[\W_]*+")
+NEIGHBOUR = re.compile(r"\w+")
+LEAST_SEEDS = 3  # different seeds a pattern needs
+LEAST_TRUST = 0.8  # share of seeds among its different instances
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -68,28 +72,34 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _shape(string: str) -> str:
-    return re.sub(r"[a-z]+", "a", re.sub(r"[0-9]+", "9", string.lower()))[:40]
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Words and grouped numbers with digits between two positions, without the punctuation around them."""
+    for match in NUMBERS.finditer(text, start, end):
+        first = OUTER.match(text, *match.span()).end()
+        last = match.end()
+        while not text[last - 1].isalnum():
+            last -= 1
+        if text[first - 1 : first] == "(" and first > match.start() and ")" in text[first:last]:
+            first -= 1
+        if last - first >= 6:
+            yield first, last
 
 
 def mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """The found spans and all other words with digits, each with its instance and pattern."""
+    """The found spans and all other strings with digits, each with its instance and pattern."""
     spans = sorted({(start, end, kind) for kind, start, end in found})
     if DIGIT.search(text):
-        covered = iter([*spans, (len(text) + 1, len(text) + 1, "")])
-        start, end, _ = next(covered)
-        for word in WORD.finditer(text):
-            while end <= word.start():
-                start, end, _ = next(covered)
-            if word.end() <= start and len(word[0]) >= 6 and DIGIT.search(word[0]):
-                spans.append((*word.span(), ""))
+        done = 0
+        for start, end, _ in [*spans, (len(text), len(text), "")]:
+            if start > done:
+                spans += [(*span, "") for span in _numbers(text, done, start)]
+            done = max(done, end)
     out = []
     for start, end, kind in spans:
-        before = text[max(0, start - 60) : start].split()
-        after = text[end : end + 60].split()
-        instance = text[start:end]
-        pattern = " ".join([before[-1].lower() if before else "^", _shape(instance), after[0].lower() if after else "$"])
-        out.append({"start": start, "end": end, "kind": kind, "pattern": pattern, "instance": instance})
+        before = NEIGHBOUR.findall(text, max(0, start - 60), start)
+        after = NEIGHBOUR.search(text, end, end + 60)
+        pattern = f"{before[-1].lower() if before else '^'} {after[0].lower() if after else '$'}"
+        out.append({"start": start, "end": end, "kind": kind, "pattern": pattern, "instance": text[start:end]})
     return out
 
 
@@ -99,25 +109,17 @@ SCANNED = (
 )
 
 
-def trusted_pairs(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_pairs(seen: DataFrame) -> DataFrame:
     """The (pattern, instance) pairs beyond the known formats that trusted patterns reveal.
 
     ``seen`` has one row per mention: pattern, instance and kind, which is empty for unknown strings.
     """
     edges = staged(seen.groupBy("pattern", "instance").agg(F.max(F.col("kind") != "").alias("seed")), "pattern-graph")
-    trust = edges.select("instance", F.col("seed").cast("double").alias("known")).groupBy("instance").agg(F.max("known").alias("known"))
-    for _ in range(rounds):
-        trust = staged(trust, "instance-trust")
-        patterns = staged(
-            edges.join(trust, "instance")
-            .groupBy("pattern")
-            .agg(F.avg("known").alias("trust"), F.sum((F.col("known") >= LEAST_TRUST).cast("int")).alias("support"))
-            .where(F.col("support") >= LEAST_SEEDS),
-            "pattern-trust",
-        )
-        revealed = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("trust").alias("trust"))
-        trust = trust.join(revealed, "instance", "left").select("instance", F.greatest("known", F.coalesce("trust", F.lit(0.0))).alias("known"))
-    good = patterns.where(F.col("trust") >= LEAST_TRUST).select("pattern")
+    good = (
+        edges.groupBy("pattern")
+        .agg(F.count_if("seed").alias("seeds"), F.count("*").alias("instances"))
+        .where((F.col("seeds") >= LEAST_SEEDS) & (F.col("seeds") >= LEAST_TRUST * F.col("instances")))
+    )
     return edges.where("NOT seed").join(good, "pattern", "left_semi").select("pattern", "instance")
 
 

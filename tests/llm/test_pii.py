@@ -50,6 +50,25 @@ def test_contexts_of_known_data_reveal_unknown_notations(spark):
     assert revealed == [(300, [(5, 15)])] * 2
 
 
+def revealed_strings(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(texts[r.doc_id][c.start : c.end] for r in pii.find_personal_data(docs).collect() for c in r.contexts)
+
+
+def test_contexts_reveal_strings_of_any_shape(spark):
+    # Made-up numbers.
+    known = [f"call +49 30 555{1000 + i} now" for i in range(40)]
+    unknown = ["0171-2345678", "0171 234 567", "(0171) 234 - 567", "DE00 1234 5678", "12345678"]
+    texts = [f"call {string} now" for string in unknown] + ["Call: 87654321, now!", "take 0171-2345678 home"]
+    assert revealed_strings(spark, known + texts) == sorted([*unknown, "87654321"])
+
+
+def test_revealed_strings_do_not_add_to_the_trust_of_their_context(spark):
+    # Made-up numbers: 5 of 12 different strings in this context are known to be personal data.
+    texts = [f"item +49 30 555{1000 + i} sold" for i in range(5)] + [f"item 77000{i} sold" for i in range(7)]
+    assert revealed_strings(spark, texts) == []
+
+
 def test_whole_texts_and_empty_tables(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     assert pii.find_personal_data(docs).count() == len(TEXTS)
