@@ -17,6 +17,19 @@ from pyspark.sql import types as T
 
 from equimetrics.llm.ledger import version_of, with_results
 
+# A private key reaches to its END line.  Without one it ends with the key text: encryption headers,
+# long base64 chunks and a short last line, with line breaks as they are or escaped.
+LINE_BREAK = r"(?:\s|\\[nr])++"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{LINE_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{LINE_BREAK}[A-Za-z0-9+/=]{{16,}}+)++(?:(?:[\r\n]|\\[nr])++[A-Za-z0-9+/]++=*+(?=[\x20\t]*(?:[\r\n\\\"']|\Z)))?)?)"
+)
+# Where a header has no payload and signature behind it, it is matched without the group and so not
+# reported.  No part of a text is then tried again from each of its hyphens.
+WEB_TOKEN = r"\beyJ[A-Za-z0-9_-]{8,}+(\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)?"
+
 # (kind, pattern, group that must be long enough, its least length, strings one of which a match contains)
 RULES = [
     (
@@ -28,9 +41,9 @@ RULES = [
     ),
     ("access", r"AKIA[A-Z0-9]+", 0, 20, ("akia",)),
     ("hex", r"[0-9a-f]{24,}", 0, 24, ()),
-    ("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 1, ("private key-----",)),
-    ("forge_token", r"\bgh[pousr]_[A-Za-z0-9]{36,255}", 0, 40, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    ("web_token", r"\beyJ[A-Za-z0-9_-]{8,4096}\.eyJ[A-Za-z0-9_-]{8,4096}\.[A-Za-z0-9_-]{8,4096}", 0, 1, ("eyj",)),
+    ("private_key", PRIVATE_KEY, 0, 1, ("private key-----",)),
+    ("forge_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}+", 0, 40, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
+    ("web_token", WEB_TOKEN, 1, 1, ("eyj",)),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = tuple(rule[0] for rule in RULES)
