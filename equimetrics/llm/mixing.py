@@ -3,9 +3,10 @@
 Each source has a target number of words.  Its k-th block (k = 0, 1, ...) has the quotient
 ``target / (2k + 1)``, and blocks go to the highest quotients.  Granting every block whose
 quotient reaches half a block gives exactly the Sainte-Laguë allocation of as many blocks as
-were granted, and each source can find its own share without ranking all blocks.  The same
-rule divides a source's blocks over its shards, groups of documents of bounded size drawn by a
-seeded hash, so that no source, however large, has to fit one task.
+were granted, and each source can find its own share without ranking all blocks.  A source's
+blocks are then divided over its shards, groups of documents of bounded size drawn by a seeded
+hash, so that no source, however large, has to fit one task.  What the shards give adds up to
+what the source was granted, however small that is.
 
 Within a shard the documents lie in seeded order and the blocks are taken from the start,
 around again where the quota exceeds the shard.  So at most one document of a shard is taken in
@@ -64,6 +65,31 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int = MAX_
     return ranked.withColumn("settled", F.min(below).over(everything)).select("source", "source_size", target.alias("target"))
 
 
+def shard_quotas(shards: DataFrame, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Add to each shard the words it gives: ``quota``, in whole blocks where its limit allows.
+
+    ``shards`` has one row per shard: source, shard, shard_size, source_size and target.  The quotas
+    of a source add up to its granted blocks, or to ``max_repeats`` times its size if that is less.
+    """
+    in_order = Window.partitionBy("source").orderBy("shard")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    limit = F.col("reached") * F.lit(max_repeats)
+    size_limit = F.col("source_size") * F.lit(max_repeats)
+    blocks = F.floor(F.col("granted") * F.try_divide(F.col("reached"), F.col("source_size")) / F.lit(block_words))
+    # What the shards up to this one should give together: whole blocks, but no less than what the
+    # later ones cannot give.  Where a shard's limit holds some back, the next ones make up for it.
+    due = F.when(F.col("reached") == F.col("source_size"), F.col("granted")).otherwise(
+        F.greatest(F.coalesce(blocks, F.lit(0)) * F.lit(block_words), F.col("granted") - size_limit + limit)
+    )
+    return (
+        shards.withColumn("granted", F.least(blocks_granted(F.col("target"), block_words) * F.lit(block_words), size_limit))
+        .withColumn("reached", F.sum("shard_size").over(so_far))
+        .withColumn("given", limit + F.least(F.lit(0), F.min(due - limit).over(so_far)))
+        .withColumn("quota", F.col("given") - F.lag("given", 1, 0).over(in_order))
+        .drop("granted", "reached", "given")
+    )
+
+
 def mix_quotas(
     docs: DataFrame,
     weights: DataFrame,
@@ -78,34 +104,45 @@ def mix_quotas(
     """How much of each document the mix takes: (id, source, size, source_size, target, taken).
 
     ``size`` counts words; ``taken`` counts words with repeats and is at most ``max_repeats`` times
-    the size.  A null text has size 0; a null source is a source of its own.  An empty table gives
-    an empty result.
+    the size.  A null text has size 0; a null source is a source of its own.  Null and repeated ids
+    keep a row each.  An empty table gives an empty result.
     """
     sizes = staged(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
+        docs.select(
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order"),
+        ),
         "word-counts",
     )
     targets = staged(
         source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "source-targets"
     )
-    own = targets.withColumnRenamed("source", "target_source")
-    order = F.xxhash64(F.lit(seed), F.col("id"))
+    own = targets.withColumnRenamed("source", "own_source")
     shards = F.greatest(F.ceil(F.col("source_size") / F.lit(shard_words)), F.lit(1))
-    shard = Window.partitionBy("source", "shard")
-    in_order = shard.orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    share = F.col("target") * F.try_divide(F.col("shard_size"), F.col("source_size"))
-    quota = F.least(blocks_granted(share, block_words) * F.lit(block_words), F.col("shard_size") * max_repeats)
+    placed = sizes.join(own, sizes["source"].eqNullSafe(own["own_source"])).withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), "order"), shards))
+    quotas = staged(
+        shard_quotas(
+            placed.groupBy("source", "shard", "source_size", "target").agg(F.sum("size").alias("shard_size")), max_repeats, block_words
+        ).select(F.col("source").alias("quota_source"), F.col("shard").alias("quota_shard"), "shard_size", "quota"),
+        "shard-quotas",
+    )
+    in_order = Window.partitionBy("source", "shard").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     rounds = F.coalesce(F.floor(F.try_divide(F.col("quota"), F.col("shard_size"))), F.lit(0))
     rest = F.col("quota") - rounds * F.col("shard_size") - (F.col("end") - F.col("size"))
     return (
-        sizes.join(own, sizes["source"].eqNullSafe(own["target_source"]))
-        .withColumn("order", order)
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), F.col("id")), shards))
-        .withColumn("shard_size", F.sum("size").over(shard))
+        placed.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")) & (F.col("shard") == F.col("quota_shard")))
         .withColumn("end", F.sum("size").over(in_order))
-        .withColumn("quota", F.coalesce(quota, F.lit(0)))
         .withColumn("taken", rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size"))))
-        .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", F.col("taken").cast("long").alias("taken"))
+        .select(
+            F.col("id").alias(id_col),
+            F.col("source").alias(source_col),
+            "size",
+            "source_size",
+            "target",
+            F.col("taken").cast("long").alias("taken"),
+        )
     )
 
 

@@ -62,6 +62,24 @@ def test_documents_are_repeated_and_cut_as_taken(spark):
     assert sorted((r.doc_id, r.text) for r in mixed.collect()) == [(1, "a  b"), (1, "a  b\tc"), (2, "x y")]
 
 
+def test_small_targets_are_met_over_many_shards(spark):
+    docs = spark.createDataFrame([(i, "w " * 50, "rare" if i % 2 else "main", "") for i in range(4000)], SCHEMA)
+    weights = spark.createDataFrame([("rare", 0.003), ("main", 1.0)], "source string, weight double")
+    mixed = mixing.mix_quotas(docs, weights, shard_words=1000, block_words=10).groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    assert all(abs(r.taken - r.target) <= 5 for r in mixed.collect())
+
+
+def test_shards_give_what_their_source_was_granted(spark):
+    sizes = [5, 900, 1, 0, 30, 2000, 7, 64, 3]
+    total = sum(sizes)
+    rows = [(str(ratio), i, size, total, ratio * total) for ratio in (0.0, 0.01, 0.3, 1.0, 2.5, 2.99, 3.0) for i, size in enumerate(sizes)]
+    shards = spark.createDataFrame(rows, "source string, shard long, shard_size long, source_size long, target double")
+    given = mixing.shard_quotas(shards).collect()
+    assert all(0 <= r.quota <= 3 * r.shard_size for r in given)
+    for ratio in {r.source for r in given}:
+        assert sum(r.quota for r in given if r.source == ratio) == min(int(float(ratio) * total / 64 + 0.5) * 64, 3 * total)
+
+
 def test_empty_table(spark):
     weights = spark.createDataFrame([("s", 1.0)], "source string, weight double")
     assert mixing.mix_quotas(spark.createDataFrame([], SCHEMA), weights).count() == 0
