@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share of words; repeated documents get a row per repeat."""
-    mixed = mixing.mixed_documents(docs, mixing.mix_quotas(docs, jobs.source_weights(docs)))
+    mixed = mixing.mix_documents(docs, jobs.source_weights(docs))
     return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -100,12 +100,13 @@ def mix_quotas(
     max_repeats: int = MAX_REPEATS,
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
+    kept: tuple[str, ...] = (),
 ) -> DataFrame:
-    """How much of each document the mix takes: (id, source, size, source_size, target, taken).
+    """How much of each document the mix takes: (id, source, size, source_size, target, taken, *kept).
 
     ``size`` counts words; ``taken`` counts words with repeats and is at most ``max_repeats`` times
     the size.  A null text has size 0; a null source is a source of its own.  Null and repeated ids
-    keep a row each.  An empty table gives an empty result.
+    keep a row each.  ``kept`` names further columns to return.  An empty table gives an empty result.
     """
     sizes = staged(
         docs.select(
@@ -113,6 +114,7 @@ def mix_quotas(
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
             F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order"),
+            F.struct(F.lit(0).alias("_"), *kept).alias("kept"),
         ),
         "word-counts",
     )
@@ -142,10 +144,21 @@ def mix_quotas(
             "source_size",
             "target",
             F.col("taken").cast("long").alias("taken"),
+            *(F.col("kept")[name].alias(name) for name in kept),
         )
     )
 
 
+def mix_documents(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The mix of these documents, as :func:`mixed_documents` returns it; ``options`` go to :func:`mix_quotas`.
+
+    Each row is written with a key of its own first, so null and repeated ids get their own quotas.
+    """
+    keyed = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
+    quotas = mix_quotas(keyed, weights, id_col, text_col, kept=("__row",), **options)
+    return mixed_documents(keyed, quotas, "__row", text_col).drop("__row")
+
+
 def mixed_documents(docs: DataFrame, quotas: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents as the mix takes them: one row per repeat, the last one cut where it is taken in part.
 

@@ -62,6 +62,15 @@ def test_documents_are_repeated_and_cut_as_taken(spark):
     assert sorted((r.doc_id, r.text) for r in mixed.collect()) == [(1, "a  b"), (1, "a  b\tc"), (2, "x y")]
 
 
+def test_null_and_repeated_ids_get_their_own_share(spark):
+    texts = [(None, "a b c"), (None, "d e"), (7, "f g h i"), (7, "j"), (7, "j"), (8, None)]
+    docs = spark.createDataFrame([(i, text, "s", "") for i, text in texts], SCHEMA)
+    weights = spark.createDataFrame([("s", 1.0)], "source string, weight double")
+    mixed = mixing.mix_documents(docs, weights, block_words=1)
+    assert mixed.columns == docs.columns
+    assert sorted(map(str, mixed.select("doc_id", "text").collect())) == sorted(map(str, docs.where("text IS NOT NULL").select("doc_id", "text").collect()))
+
+
 def test_small_targets_are_met_over_many_shards(spark):
     docs = spark.createDataFrame([(i, "w " * 50, "rare" if i % 2 else "main", "") for i in range(4000)], SCHEMA)
     weights = spark.createDataFrame([("rare", 0.003), ("main", 1.0)], "source string, weight double")
