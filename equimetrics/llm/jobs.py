@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from equimetrics.llm import bpe, exact_dedup, mixing, near_dedup, pii, quality, secret_scan, token_counts
+from equimetrics.llm import alignment, bpe, exact_dedup, mixing, near_dedup, phrases, pii, quality, secret_scan, simhash, token_counts
 from equimetrics.session import fresh_dir
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -103,6 +103,28 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.label_near_copies(_documents(spark, folder), width=3, threshold=0.85)
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.mine_phrases(_documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints over four-word shingles, and groups of those at most four bits apart."""
+    return simhash.label_similar(_documents(spark, folder))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document.
+
+    ``n_best`` and ``count_sum`` tell how usual its links are in the whole corpus.
+    """
+    pieces = vocabulary("piece_bpe_32k.model")
+    aligned = alignment.align_texts(_documents(spark, folder), vocabulary("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"), pieces).select(*columns)
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 5, 2, 1 and again from 5, given to the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
