@@ -30,7 +30,7 @@ from equimetrics.llm.token_counts import BYTE_LEVEL_SPLIT, PLAIN_BYTE_LEVEL, byt
 
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 ODD_SPACE = re.compile(r"^ | (?!\S)")
-SLICE_CHARACTERS = 6_000_000
+SLICE_CHARACTERS = 2_000_000
 SMALL_GROUP = 256  # links of a group up to which they are listed one by one
 KNOWN_PAIRS = 1 << 20  # pairs whose counts travel to the tasks
 SPACE_MARK = "▁"
@@ -49,14 +49,17 @@ class Tokenizers:
             raise ValueError("the first tokenizer must be a plain byte-level BPE vocabulary")
         to_byte, special = byte_characters(), {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(map(to_byte.__getitem__, token)): n for token, n in spec["model"]["vocab"].items() if token not in special}
-        self.encode_a = Encoding("vocabulary", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        self.encoding_a = Encoding("vocabulary", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.length_a = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, n in ranks.items():
-            self.bytes_a[n] = token
+            self.length_a[n] = len(token)
         model = SentencePieceProcessor(model_proto=pieces)
         self.encode_b = lambda texts: model.encode(texts, num_threads=1)
         names = [model.id_to_piece(n) for n in range(model.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:-1], 16)]) if model.is_byte(n) else name.replace(SPACE_MARK, " ").encode() for n, name in enumerate(names)]
+        self.length_b = np.array(list(map(len, self.bytes_b)))
+        # Every id as text with the sign that may follow it.
+        self.written = {sign: np.array([f"{n}{sign}" for n in range(size)], object) for sign, size in ((",", max(len(self.length_a), len(names))), ("|", len(self.length_a)), (";", len(names)))}
         self.words_apart = not any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names)
 
     def words(self, text: str) -> list[str]:
@@ -65,6 +68,16 @@ class Tokenizers:
             return [text]
         return WORD_START.split(text) if ODD_SPACE.search(text) else text.split(" ")
 
+    def encode_a(self, words: list[str]) -> np.ndarray:
+        """A's ids of all words, each with a space before it.
+
+        Words go through the encoder together, as it cuts before each; one that starts with white space would
+        take that of the word before it along, so it starts anew.
+        """
+        starts = [n for n, word in enumerate(words) if n == 0 or not word or word[0].isspace()]
+        parts = [self.encoding_a.encode_to_numpy(" " + " ".join(words[start:end])) for start, end in itertools.pairwise([*starts, len(words)])]
+        return np.concatenate(parts).astype(np.int64) if parts else np.empty(0, np.int64)
+
 
 @functools.lru_cache(maxsize=1)
 def load_tokenizers(byte_level: bytes, pieces: bytes) -> Tokenizers:
@@ -119,24 +132,24 @@ class AlignedWords:
 
 def align_words(words: list[str], t: Tokenizers) -> AlignedWords:
     """Align every word, with the space before it, by both tokenizers."""
-    spaced = [" " + word for word in words]
-    ids_a, ids_b = list(map(t.encode_a, spaced)), t.encode_b(words)
-    a, n_a = _flat(ids_a)
+    raw = [b" " + word.encode() for word in words]
+    ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))
+    a = t.encode_a(words)
+    n_a = np.diff(np.searchsorted(np.cumsum(t.length_a[a]), ends, side="right"), prepend=0)  # these tokens always give the text back
+    ids_b = t.encode_b(words)
     b, n_b = _flat(ids_b)
-    raw = [word.encode() for word in spaced]
     known = np.ones(len(words), bool)
-    ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))
-    for ids, table in ((ids_a, t.bytes_a), (ids_b, t.bytes_b)):
-        known &= np.fromiter((b"".join(map(table.__getitem__, own)) == text for own, text in zip(ids, raw, strict=True)), bool, len(raw))
-    if not known.all():
+    if b"".join(map(t.bytes_b.__getitem__, b.tolist())) != b"".join(raw) or not np.isin(ends, np.cumsum(t.length_b[b])).all():
+        known = np.fromiter((b"".join(map(t.bytes_b.__getitem__, own)) == text for own, text in zip(ids_b, raw, strict=True)), bool, len(raw))
         a, b = a[np.repeat(known, n_a)], b[np.repeat(known, n_b)]
         n_a, n_b = n_a * known, n_b * known
+    del raw, ids_b
     if not len(a):
         none = np.zeros(len(words) + 1, np.int64)
         return AlignedWords(known, np.zeros((4, len(words)), np.int64), [""] * len(words), none, none[:0], none[:0])
 
     word_a, word_b = np.repeat(np.arange(len(words)), n_a), np.repeat(np.arange(len(words)), n_b)
-    ends_a, ends_b = (np.cumsum(np.fromiter(map(len, map(table.__getitem__, ids.tolist())), np.int64, len(ids))) for table, ids in ((t.bytes_a, a), (t.bytes_b, b)))
+    ends_a, ends_b = np.cumsum(t.length_a[a]), np.cumsum(t.length_b[b])
     if len(a) <= len(b):
         cut_a, cut_b = shared_ends(ends_a, ends_b, (np.cumsum(n_b) - n_b)[word_a])
     else:
@@ -144,21 +157,21 @@ def align_words(words: list[str], t: Tokenizers) -> AlignedWords:
     p, q = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)  # tokens per group
     group_word = word_a[cut_a]
     sizes = np.stack([n_a, n_b, np.bincount(group_word, minlength=len(words)), np.bincount(group_word, p * q, len(words)).astype(np.int64)])
-    texts = _written_groups(a, b, p, q)
+    texts = _written_groups(a, b, p, q, t.written)
     until = np.cumsum(n_a + n_b).tolist()
     groups = ["".join(texts[start:end])[:-1] for start, end in zip([0, *until], until)]
     word, pairs, times = _linked_pairs(a, b, p, q, group_word, len(t.bytes_b))
     return AlignedWords(known, sizes, groups, np.searchsorted(word, np.arange(len(words) + 1)), pairs, times)
 
 
-def _written_groups(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> list[str]:
+def _written_groups(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray, written: dict[str, np.ndarray]) -> list[str]:
     """All ids as text, those of A before those of B in each group, each with the sign that follows it."""
-    before_a, before_b = np.repeat(np.cumsum(q) - q, p), np.repeat(np.cumsum(p), q)
     out = np.empty(len(a) + len(b), object)
-    for ids, before, size, sign in ((a, before_a, p, "|"), (b, before_b, q, ";")):
-        signs = np.full(len(ids), ",", object)
-        signs[np.cumsum(size) - 1] = sign
-        out[np.arange(len(ids)) + before] = np.array(list(map(str, ids.tolist())), object) + signs
+    for ids, before, size, sign in ((a, np.cumsum(q) - q, p, "|"), (b, np.cumsum(p), q, ";")):
+        place = np.arange(len(ids)) + np.repeat(before, size)
+        last = np.cumsum(size) - 1
+        out[place] = written[","][ids]
+        out[place[last]] = written[sign][ids[last]]
     return out.tolist()
 
 
