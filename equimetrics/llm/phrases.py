@@ -30,7 +30,7 @@ SAMPLE_ONE_IN = 8
 SAMPLE_COUNT = 2  # occurrences in the sample that propose a phrase
 MOST_FILTER_BITS = 1 << 27  # 16 MB
 FILTER_BITS_PER_PHRASE = 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 UNKNOWN_LANGUAGE = "und"
 IN_WORD, BETWEEN_WORDS, BETWEEN_PIECES = 0, 1, 2
 BYTE_CLASS = np.zeros(256, np.uint8)
@@ -87,7 +87,7 @@ def split_words(text: str) -> tuple[pa.Array, np.ndarray]:
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
     letters = data[inside]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    piece = np.cumsum(kind == BETWEEN_PIECES)[starts]
+    piece = np.searchsorted(np.flatnonzero(kind == BETWEEN_PIECES), starts)
     return words, piece[:-1] == piece[1:]
 
 
