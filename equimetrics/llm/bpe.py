@@ -19,10 +19,11 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +33,9 @@ from equimetrics.llm.token_counts import byte_characters
 BASE = -1
 START = -1  # the state before a word's first token
 END = "\n"  # stands for the word-end mark; no token holds a line break
-CACHED_STRINGS = 250_000
-CACHED_TRANSITIONS = 1_000_000
+# Each task starts with empty caches and leaves none behind.
+CACHED_STRINGS = 100_000
+CACHED_TRANSITIONS = 250_000
 # White space that separates words; Python's str.split() also splits at these four separators.
 OTHER_SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
@@ -178,7 +180,7 @@ class Codec:
             raise ValueError("vocabularies with a decoder of their own are not supported")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        library = Tokenizer.from_str(spec_text)
+        library = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
         self.labels = self.automaton.label | {t["id"]: t["content"] for t in spec["added_tokens"]}
@@ -191,6 +193,13 @@ class Codec:
         self.plain_words = steps == ["NFC", "Replace", "Lowercase"] and splitter.get("pattern", {}).get("Regex") == LOWER_CASE_SPLIT
         self.byte_names = {c: "".join(BYTE_NAMES[b] for b in chr(c).encode()) for c in range(256)}
 
+    def forget(self) -> None:
+        """Drop what was cached for the texts read so far; the vocabulary stays."""
+        for cache in (self.chunks, self.latin_words):
+            cache.clear()
+            cache.older = {}
+        self.automaton.transitions.clear()
+
     def encode_word(self, word: str) -> bytes:
         """The packed ids of one word in byte-level characters."""
         return b"".join([self.packed[token] for token in self.automaton.encode_word(word)])
@@ -213,7 +222,7 @@ class Codec:
         return " ".join(map(self.labels.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def load_codec(spec_text: str) -> Codec:
     return Codec(spec_text)
 
@@ -232,8 +241,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", packe
     spec = _read(vocabulary)
 
     @F.pandas_udf(T.BinaryType())
-    def encode(texts):
-        return texts.fillna("").map(load_codec(spec).encode)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = load_codec(spec)
+        for texts in batches:
+            yield texts.fillna("").map(codec.encode)
+        codec.forget()
 
     return docs.withColumn(packed_col, encode(F.col(text_col)))
 

@@ -10,7 +10,7 @@ what the source was granted, however small that is.
 
 Within a shard the documents lie in seeded order and the blocks are taken from the start,
 around again where the quota exceeds the shard.  So at most one document of a shard is taken in
-part.  The same seed and input give the same mix.
+part; :func:`mixed_documents` rounds it to whole copies.  The same seed and input give the same mix.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql.window import Window
 from equimetrics.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 15
 MAX_REPEATS = 3
@@ -160,19 +159,12 @@ def mix_documents(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", t
 
 
 def mixed_documents(docs: DataFrame, quotas: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents as the mix takes them: one row per repeat, the last one cut where it is taken in part.
+    """The documents as the mix takes them: one row per repeat, always with the whole text.
 
     ``quotas`` is what :func:`mix_quotas` returned for these documents; ids must be unique.  Columns
-    stay as given.  A text is cut after a word and keeps its white space.
+    stay as given.  A document taken in part stays if at least half of it was, so a source is off its
+    target by half a document per shard at most.
     """
-    columns = docs.columns
-    takes = quotas.where("taken > 0").select(F.col(id_col).alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    left = F.col("__taken") - F.col("__repeat") * F.col("__size")
-    cut = F.array_join(F.slice(F.split(text_col, WORD_END), F.lit(1), left.cast("int")), "")
-    repeats = F.sequence(F.lit(0).cast("long"), F.floor((F.col("__taken") - 1) / F.col("__size")))
-    return (
-        docs.join(takes.hint("shuffle_hash"), F.col(id_col) == F.col("__id"))
-        .withColumn("__repeat", F.explode(repeats))
-        .withColumn(text_col, F.when(left >= F.col("__size"), F.col(text_col)).otherwise(cut))
-        .select(columns)
-    )
+    copies = F.round(F.try_divide("taken", "size")).cast("int")
+    takes = quotas.select(F.col(id_col).alias("__id"), copies.alias("__copies")).where("__copies > 0")
+    return docs.join(takes.hint("shuffle_hash"), F.col(id_col) == F.col("__id")).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns)

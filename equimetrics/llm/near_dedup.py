@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from equimetrics.llm.staging import staged
 HASHES_PER_COLLECTION = 3
 FINE_WORDS = 16  # 64-bit words of the finer sketch, one bit per minhash
 MISSED = 5e-4  # accepted chance that two documents just at the threshold meet in no table
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 M1, M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)  # splitmix64's multipliers
 
 
@@ -67,6 +67,16 @@ def _word_hashes() -> _WordHashes:
     return _WordHashes()
 
 
+def _forgetting(process: Callable) -> Callable:
+    """The same ``mapInArrow`` function, but it leaves no word hashes behind in a worker that later stages use."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from process(batches)
+        _word_hashes().clear()
+
+    return run
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * M1
     x = (x ^ (x >> np.uint64(27))) * M2
@@ -133,7 +143,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int, collection
             yield pa.RecordBatch.from_arrays([batch["id"], *arrays], ["id", "n_shingles", "set_a", "set_b", "bits", "keys"])
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return chosen.mapInArrow(sketch, SKETCH.format(id=chosen.schema["id"].dataType.simpleString()))
+    return chosen.mapInArrow(_forgetting(sketch), SKETCH.format(id=chosen.schema["id"].dataType.simpleString()))
 
 
 def _cells(classes: DataFrame, collections: int) -> DataFrame:
@@ -173,7 +183,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
     both = pairs.select("a", "b").join(right, "b").join(left, "a").select("a", "b", "left", "right")
-    return both.mapInArrow(compare, pairs.select("a", "b").schema)
+    return both.mapInArrow(_forgetting(compare), pairs.select("a", "b").schema)
 
 
 def fine_sketches(texts: DataFrame, width: int) -> DataFrame:
@@ -188,7 +198,7 @@ def fine_sketches(texts: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, np.ascontiguousarray(words.T))], ["id", *names])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text").mapInArrow(sketch, f"id {kind}, " + ", ".join(f"{name} long" for name in names))
+    return texts.select("id", "text").mapInArrow(_forgetting(sketch), f"id {kind}, " + ", ".join(f"{name} long" for name in names))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -54,12 +54,26 @@ def test_taken_words_meet_targets_and_limits(spark):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
-def test_documents_are_repeated_and_cut_as_taken(spark):
-    docs = spark.createDataFrame([(1, "a  b\tc", "s", ""), (2, "x y", "s", ""), (3, "z", "s", "")], SCHEMA)
-    quotas = spark.createDataFrame([(1, 3, 5), (2, 2, 2), (3, 1, 0)], "doc_id long, size long, taken long")
+def test_documents_are_repeated_whole(spark):
+    docs = spark.createDataFrame([(1, "a  b\tc", "s", ""), (2, "x y z", "s", ""), (3, "z", "s", ""), (4, "p q", "s", ""), (5, "", "s", "")], SCHEMA)
+    quotas = spark.createDataFrame([(1, 3, 5), (2, 3, 1), (3, 1, 0), (4, 2, 6), (5, 0, 0)], "doc_id long, size long, taken long")
     mixed = mixing.mixed_documents(docs, quotas)
     assert mixed.columns == docs.columns
-    assert sorted((r.doc_id, r.text) for r in mixed.collect()) == [(1, "a  b"), (1, "a  b\tc"), (2, "x y")]
+    assert sorted((r.doc_id, r.text) for r in mixed.collect()) == [(1, "a  b\tc")] * 2 + [(4, "p q")] * 3
+
+
+def test_whole_documents_stay_near_the_targets(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 90 + 1), f"s{i % 3}", "") for i in range(900)], SCHEMA)
+    weights = spark.createDataFrame([("s0", 5.0), ("s1", 2.0), ("s2", 1.0)], "source string, weight double")
+    quotas = mixing.mix_quotas(docs, weights, shard_words=3000)
+    targets = {r.source: (r.target, r.source_size) for r in quotas.select("source", "target", "source_size").distinct().collect()}
+    texts = {r.text for r in docs.collect()}
+    words = dict.fromkeys(targets, 0)
+    for row in mixing.mixed_documents(docs, quotas).collect():
+        assert row.text in texts
+        words[row.source] += len(row.text.split())
+    for source, (target, size) in targets.items():
+        assert abs(words[source] - target) <= 64 + 45 * (size // 3000 + 1)
 
 
 def test_null_and_repeated_ids_get_their_own_share(spark):
