@@ -3,9 +3,13 @@
 E-mail and IP addresses, card and phone numbers are found by format.  They are the seeds: the
 words next to a seed on both sides are a lexical pattern, whatever stands between them.  Patterns
 and the strings they surround (instances) form a graph.  A pattern is trusted as far as its
-instances are seeds; what it reveals never adds to its own trust.  Strings with digits that no
-format covers, such as local account or phone notations, are reported where a trusted pattern
-surrounds them.
+instances are known to be personal data.  Strings with digits that no format covers, such as local
+account or phone notations, are reported where a trusted pattern surrounds them.
+
+Scoring goes round by round.  What a trusted pattern reveals can help other patterns, but counts for
+less than a seed and never for the pattern itself, and a pattern that has few seeds of its own needs
+strings that at least two others revealed.  As each step away from the seeds counts for less, trust
+runs out after a few rounds, and scoring ends.
 
 Scores are sums per pattern, so frequent contexts are summed before they move.
 """
@@ -36,20 +40,27 @@ NUMBERED = r"(?=[^\x20\x09-\x0D,;]*?[0-9])[^\x20\x09-\x0D,;]++"
 NUMBERS = re.compile(rf"(?<![^\x20\x09-\x0D,;]){NUMBERED}(?:(?<![.:!?])[\x20\t]++(?:[-/\u2013][\x20\t]++)?{NUMBERED})*+")
 OUTER = re.compile(r"[\W_]*+")
 NEIGHBOUR = re.compile(r"\w+")
-LEAST_SEEDS = 3  # different seeds a pattern needs
-LEAST_TRUST = 0.8  # share of seeds among its different instances
+NEIGHBOUR_CHARACTERS = 60  # how far from a string its neighbours are sought; a longer word is cut there
+LEAST_KNOWN = 3  # different known instances a pattern needs
+LEAST_TRUST = 0.8  # their share among its different instances
+REVEALED = 0.9  # what a revealed string counts for, times the trust of its pattern; a seed counts 1
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    done = 0
+    done = 0  # no address begins before this, so no part of the text is looked at twice
     at = text.find("@")
     while at >= 0:
         start = done + len(text[done:at].rstrip(LOCAL_PART))
         domain = DOMAIN.match(text, at) if start < at else None
+        done = domain.end() if domain else at + 1
         if domain:
-            done = domain.end()
             yield start, done
-        at = text.find("@", max(at + 1, done))
+        at = text.find("@", done)
+
+
+def _is_byte(number: str) -> bool:
+    digits = number.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
 
 
 def passes_luhn(digits: str) -> bool:
@@ -62,7 +73,7 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     found = [("email", start, end) for start, end in _emails(text)]
     if not DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -96,8 +107,8 @@ def mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
             done = max(done, end)
     out = []
     for start, end, kind in spans:
-        before = NEIGHBOUR.findall(text, max(0, start - 60), start)
-        after = NEIGHBOUR.search(text, end, end + 60)
+        before = NEIGHBOUR.findall(text, max(0, start - NEIGHBOUR_CHARACTERS), start)
+        after = NEIGHBOUR.search(text, end, end + NEIGHBOUR_CHARACTERS)
         pattern = f"{before[-1].lower() if before else '^'} {after[0].lower() if after else '$'}"
         out.append({"start": start, "end": end, "kind": kind, "pattern": pattern, "instance": text[start:end]})
     return out
@@ -109,18 +120,42 @@ SCANNED = (
 )
 
 
+def _trusted_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """(pattern, trust) of the patterns whose instances are known well enough."""
+    unseen = ~F.col("seed")
+    return (
+        edges.join(known, "instance", "left")
+        .groupBy("pattern")
+        .agg(
+            F.count("*").alias("instances"),
+            F.count_if("seed").alias("seeds"),
+            F.count_if(F.col("seed") | F.col("score").isNotNull()).alias("known"),
+            (F.sum(F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))) / F.count("*")).alias("trust"),
+            (F.min(F.when(unseen, F.col("source"))) < F.max(F.when(unseen, F.col("source")))).alias("several_sources"),
+        )
+        .where((F.col("known") >= LEAST_KNOWN) & (F.col("trust") >= LEAST_TRUST) & ((F.col("seeds") >= LEAST_KNOWN) | F.col("several_sources")))
+        .select("pattern", "trust")
+    )
+
+
 def trusted_pairs(seen: DataFrame) -> DataFrame:
     """The (pattern, instance) pairs beyond the known formats that trusted patterns reveal.
 
     ``seen`` has one row per mention: pattern, instance and kind, which is empty for unknown strings.
     """
     edges = staged(seen.groupBy("pattern", "instance").agg(F.max(F.col("kind") != "").alias("seed")), "pattern-graph")
-    good = (
-        edges.groupBy("pattern")
-        .agg(F.count_if("seed").alias("seeds"), F.count("*").alias("instances"))
-        .where((F.col("seeds") >= LEAST_SEEDS) & (F.col("seeds") >= LEAST_TRUST * F.col("instances")))
-    )
-    return edges.where("NOT seed").join(good, "pattern", "left_semi").select("pattern", "instance")
+    known = edges.sparkSession.createDataFrame([], "instance string, score double, source string")
+    revealed = edges.sparkSession.createDataFrame([], "pattern string, instance string")
+    trusted = revealed.select("pattern")
+    while True:
+        fresh = staged(_trusted_patterns(edges, known).join(trusted, "pattern", "left_anti"), "trusted-patterns")
+        if fresh.isEmpty():
+            return revealed
+        found = staged(edges.where("NOT seed").join(fresh, "pattern"), "revealed-strings")
+        best = found.groupBy("instance").agg(F.max(F.struct((REVEALED * F.col("trust")).alias("score"), F.col("pattern").alias("source"))).alias("best"))
+        known = staged(known.unionByName(best.select("instance", "best.*").join(known, "instance", "left_anti")), "known-strings")
+        revealed = revealed.unionByName(found.select("pattern", "instance"))
+        trusted = trusted.unionByName(fresh.select("pattern"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+import time
 
 from equimetrics.llm import pii
 
@@ -69,6 +70,26 @@ def test_revealed_strings_do_not_add_to_the_trust_of_their_context(spark):
     assert revealed_strings(spark, texts) == []
 
 
+def test_long_runs_cost_no_more_than_their_length():
+    zeros = "0" * 5000 + ".1.1.1"
+    assert pii.find_formats(zeros) == [("ip", 0, len(zeros))]
+    started = time.process_time()
+    assert pii.find_formats("a@" * 500_000) == pii.find_formats("@." * 500_000) == []
+    assert time.process_time() - started < 20
+
+
+def test_revealed_strings_help_other_contexts_find_more(spark):
+    # Made-up numbers.  Two contexts of phone numbers also hold local ones; a third context has only those and one more.
+    texts = [f"{context} +49 30 555{1000 + i} now" for context in ("call", "text") for i in range(300)]
+    local = [f"77000{i:02}" for i in range(18)]
+    texts += [f"{('call', 'text')[i % 2]} {string} now" for i, string in enumerate(local)]
+    texts += [f"member {string} joined" for string in [*local, "8800001"]]
+    assert revealed_strings(spark, texts) == sorted([*local, *local, "8800001"])
+    # With all local numbers from one context only, nothing vouches for the third.
+    one_source = [text.replace("text 77", "call 77") for text in texts]
+    assert revealed_strings(spark, one_source) == sorted(local)
+
+
 def test_whole_texts_and_empty_tables(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     assert pii.find_personal_data(docs).count() == len(TEXTS)
