@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from equimetrics.llm import exact_dedup, jobs, mixing, near_dedup, quality
 from equimetrics.llm.staging import staged
@@ -34,8 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share of words; repeated documents get a row per repeat."""
-    mixed = mixing.mix_documents(docs, jobs.source_weights(docs))
-    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return mixing.mix_documents(docs, jobs.source_weights(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
