@@ -197,17 +197,34 @@ def write_layers(spark: SparkSession, sources: RegionSources, root: str, period:
 # -- jobs over the raw tables -------------------------------------------------------------
 
 
-def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Integrate the six raw region sources and publish silver; returns the published layer."""
-    result = write_silver(spark, load_region_sources(spark, folder), fresh_dir(spark, "layers"))
-    return result.store.read("silver")
+def save_layer(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Replace ``<output>/<name>`` and its headed CSV copy ``<output>/<name>_csv``; returns the layer read back."""
+    spark = rows.sparkSession
+    layer = read_parquet(spark, write_parquet(rows, f"{output}/{name}"))
+    write_csv(layer, f"{output}/{name}_csv")
+    log.info("%s rows: %d", name, layer.count())
+    return layer
 
 
-def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish silver, then in a second run read it back and publish gold; returns gold."""
-    root = fresh_dir(spark, "layers")
-    write_silver(spark, load_region_sources(spark, folder), root)
-    return write_gold(spark, root).store.read("gold")
+def bronze_to_silver(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Integrate the six raw region sources and write silver; returns the written layer.
+
+    ``output`` names the folder whose ``silver`` and ``silver_csv`` are replaced; without one, they go to a
+    new folder of this run.
+    """
+    return save_layer(silver_rows(load_region_sources(spark, folder)), output or fresh_dir(spark, "layers"), "silver")
+
+
+def derive_gold(spark: SparkSession, output: str) -> DataFrame:
+    """Read the silver layer saved in ``output`` and replace ``gold`` and ``gold_csv`` there; returns gold."""
+    return save_layer(gold_from_silver(read_parquet(spark, f"{output}/silver")), output, "gold")
+
+
+def silver_to_gold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write silver, read it back from its folder, and write gold beside it; returns gold."""
+    output = output or fresh_dir(spark, "layers")
+    bronze_to_silver(spark, folder, output)
+    return derive_gold(spark, output)
 
 
 def bronze_to_gold(spark: SparkSession, folder: str) -> DataFrame:

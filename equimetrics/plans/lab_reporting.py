@@ -7,6 +7,8 @@ where its rows lie.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,3 +109,31 @@ def regency_lab_inequality(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly each region's junior laboratories are spread over its regencies."""
     src = load_region_sources(spark, folder)
     return regency_spread(src.junior_labs, src.region_aliases)
+
+
+def totals_as_of(primary_labs: DataFrame, aliases: DataFrame, moments: list[datetime]) -> DataFrame:
+    """Reports and laboratories per region as they were known at each of some moments: (as_of, region, reports, labs).
+
+    A version of a report holds from when it was received until the next one is.  What begins or ends to hold
+    is summed per region up to each moment, so no report is joined to the moments it spans.
+    """
+    held = Window.partitionBy("report_id").orderBy("reported_at")  # a report has few versions
+    versions = primary_labs.select("report_id", "reported_at", "region", "status_sekolah", "total").dropDuplicates(["report_id", "reported_at"])
+    known = drop_subtotals(versions.withColumn("until", F.lead("reported_at").over(held)), "status_sekolah", [schemas.SUBTOTAL_STATUS])
+    ends = F.array(F.struct(F.col("reported_at").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
+    times = F.array(*[F.lit(m).cast("timestamp_ntz") for m in sorted(moments)])
+    first = F.array_min(F.filter(times, lambda m: m >= F.col("at")))
+    changes = known.select("region", "total", F.inline(ends)).withColumn("first", first).where("first IS NOT NULL")
+    sums = {"reports": F.sum("sign"), "labs": F.sum(F.col("sign") * F.coalesce("total", F.lit(0))), "filled": F.sum(F.when(F.col("total").isNotNull(), F.col("sign")).otherwise(0))}
+    steps = canonical_rollup(changes, "region", aliases, sums, extra_keys=["first"])
+    so_far = steps.select("region", *sums, F.explode(F.filter(times, lambda m: m >= F.col("first"))).alias("as_of"))
+    totals = so_far.groupBy("as_of", "region").agg(*[F.sum(name).alias(name) for name in sums])
+    return totals.where("reports > 0").select("as_of", "region", "reports", F.when(F.col("filled") > 0, F.col("labs")).alias("labs"))
+
+
+def lab_totals_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary laboratories per region as known at the end of every quarter in which reports came in."""
+    src = load_region_sources(spark, folder)
+    first, last = src.primary_labs.agg(F.min("reported_at"), F.max("reported_at")).first()
+    quarters = range(first.year * 4 + (first.month - 1) // 3 + 1, last.year * 4 + (last.month - 1) // 3 + 2) if first else ()
+    return totals_as_of(src.primary_labs, src.region_aliases, [datetime(q // 4, q % 4 * 3 + 1, 1) for q in quarters])

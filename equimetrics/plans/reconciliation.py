@@ -32,18 +32,19 @@ def lab_names(aliases: DataFrame) -> DataFrame:
     return pairs.groupBy("name").agg(F.min("region").alias("region"), F.max("region").alias("other")).where("region = other").drop("other")
 
 
-def agreed_measures(rows: DataFrame) -> DataFrame:
-    """Per region: each measure's one distinct value, NULL where there are several, and how many have several."""
-    measures = [c for c in rows.columns if c != "region"]
+def agreed_measures(rows: DataFrame, other_keys: list[str] | None = None) -> DataFrame:
+    """Per region and other key: each measure's one distinct value, NULL where there are several, and how many have several."""
+    keys = other_keys or []
+    measures = [c for c in rows.columns if c not in ("region", *keys)]
     several = [F.coalesce((F.min(m) < F.max(m)).cast("int"), F.lit(0)) for m in measures]
-    return rows.groupBy(name_key("region").alias("region")).agg(
+    return rows.groupBy(name_key("region").alias("region"), *keys).agg(
         *[F.when(F.min(m) == F.max(m), F.min(m)).alias(m) for m in measures], reduce(lambda a, b: a + b, several).alias("conflicts")
     )
 
 
 def latest_reports(primary_labs: DataFrame) -> DataFrame:
     """The latest version of every report; of versions received at the same moment, the greatest."""
-    version = F.max(F.struct("reported_at", "region", "status_sekolah", "total")).alias("version")
+    version = F.max(F.struct("reported_at", "region", "status_sekolah", "total", "year")).alias("version")
     return primary_labs.groupBy("report_id").agg(version).select("version.*")
 
 

@@ -369,6 +369,19 @@ def segment_distances(spark: SparkSession, folder: str) -> DataFrame:
 SERVICE_FEATURES = schemas.FEATURES[:8]
 
 
+def with_service(seg: Segmentation) -> DataFrame:
+    """The clustered rows with ``service``: the mean z-score of enrolment, teachers and laboratories."""
+    z = dict(zip(schemas.FEATURES, seg.model.z()))
+    return seg.labelled.withColumn("service", reduce(lambda a, b: a + b, [z[f] for f in SERVICE_FEATURES]) / len(SERVICE_FEATURES))
+
+
+def service_levels(scored: DataFrame) -> DataFrame:
+    """(cluster, level): the clusters in the order of their mean service, 1 for the worst served."""
+    # One row per cluster reaches the window without a partition.
+    order = Window.orderBy("mean", "cluster")
+    return scored.groupBy("cluster").agg(F.avg("service").alias("mean")).select("cluster", F.row_number().over(order).alias("level"))
+
+
 def service_rows(scored: DataFrame) -> DataFrame:
     """Rank (region, cluster, service) rows from worst served, and order the clusters by their mean service.
 
@@ -376,27 +389,21 @@ def service_rows(scored: DataFrame) -> DataFrame:
     number of rows in the ranges below.  Equal rows share a range and a rank.
     """
     ranged = materialize(scored.repartitionByRange("service").withColumn("part", F.spark_partition_id()), "service")
-    # One row per range, and one per cluster, reach the windows without a partition.
+    # One row per range reaches the window without a partition.
     below = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select("part", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("before"))
-    levels = ranged.groupBy("cluster").agg(F.avg("service").alias("mean")).select(
-        "cluster", F.row_number().over(Window.orderBy("mean", "cluster")).alias("level")
-    )
     rank = F.rank().over(Window.partitionBy("part").orderBy("service"))
     return (
         ranged.withColumn("place", rank)
         .join(parts, "part")
-        .join(levels, "cluster")
+        .join(service_levels(ranged), "cluster")
         .select("region", "cluster", "level", "service", (F.col("place") + F.col("before")).alias("service_rank"))
     )
 
 
 def segment_service_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Segments and their regions from worst to best served: the mean z-score of enrolment, teachers and laboratories."""
-    seg = region_segmentation(spark, folder)
-    z = dict(zip(schemas.FEATURES, seg.model.z()))
-    service = reduce(lambda a, b: a + b, [z[f] for f in SERVICE_FEATURES]) / len(SERVICE_FEATURES)
-    return service_rows(seg.labelled.select("region", "cluster", service.alias("service")))
+    return service_rows(with_service(region_segmentation(spark, folder)).select("region", "cluster", "service"))
 
 
 def centres_frame(spark: SparkSession, labelled: DataFrame, model: KMeansModel) -> DataFrame:

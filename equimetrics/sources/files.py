@@ -7,6 +7,7 @@ keep the padding of text fields, which Spark's CSV writer would otherwise trim.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -18,14 +19,25 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
+def _one_line_each(df: DataFrame) -> DataFrame:
+    """The same rows, failing at the first text that holds a line break."""
+
+    def checked(name: str):
+        text = F.col(f"`{name}`")
+        message = F.lit(f"a text in column {name} holds a line break, which a CSV line cannot keep")
+        return F.when(text.rlike("[\r\n]"), F.raise_error(message)).otherwise(text).alias(name)
+
+    return df.select(*[checked(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
     """Replace ``path`` with ``df`` as CSV parts, each with a header row when asked.
 
-    Text is written as it is, padding included; NULL becomes an empty field.
-    A vector or array column cannot be written: flatten it first.
+    Text is written as it is, padding included; NULL becomes an empty field.  A text with a line break
+    is refused, as every line is read back as a row.  A vector or array column cannot be written: flatten it first.
     """
     (
-        df.write.mode("overwrite")
+        _one_line_each(df).write.mode("overwrite")
         .options(header=str(header).lower(), **_KEEP_PADDING)
         .csv(path)
     )

@@ -8,6 +8,9 @@ the sink idempotent: a batch replayed after a failure is not applied twice.
 The stream's id is kept with its checkpoint, so a new checkpoint's batches are
 never taken for those of an earlier one.
 
+``start_corrected_totals`` keeps the counting version of every report as state of its own, so that a
+correction can take the older version's laboratories out of the totals again.
+
 No watermark is set: late rows (old periods, late ``reported_at``) must
 still count, so the totals keep every key.  Their state is at spelling or
 month grain.  The latest reports need no state: the table has them.
@@ -16,12 +19,14 @@ month grain.  The latest reports need no state: the table has them.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from equimetrics import schemas
 from equimetrics.functions.text import lenient_number
@@ -174,3 +179,75 @@ def start_latest_reports(
         return table.merge_latest(latest_per_key(batch, ["report_id"], "reported_at"), tag)
 
     return _run(rows.writeStream.foreachBatch(_apply_once(publish, checkpoint)), checkpoint, trigger)
+
+
+# Running totals; ``filled`` counts the reports with a number of laboratories.
+CORRECTED_TOTALS = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("reports", T.LongType()),
+        T.StructField("labs", T.LongType()),
+        T.StructField("filled", T.LongType()),
+    ]
+)
+_VERSION = "reported_at string, counts boolean, region string, year int, total long"
+
+
+def _changes(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new versions of one report change in the totals: the older version out, the latest one in."""
+    old = state.get if state.exists else None
+    latest = old
+    for rows in versions:
+        row = rows.sort_values(["reported_at", "region", "year"], kind="stable").iloc[-1]
+        if latest is None or row["reported_at"] > latest[0]:
+            total = None if pd.isna(row["total"]) else int(row["total"])
+            latest = (row["reported_at"], bool(row["counts"]), row["region"], int(row["year"]), total)
+    if latest == old:
+        return
+    state.update(latest)
+    changed = [(sign, version) for sign, version in ((-1, old), (1, latest)) if version and version[1]]
+    if changed:
+        yield pd.DataFrame(
+            [(region, year, sign, sign * (total or 0), sign * (total is not None)) for sign, (_, _, region, year, total) in changed],
+            columns=CORRECTED_TOTALS.names,
+        )
+
+
+def start_corrected_totals(
+    spark: SparkSession,
+    primary_folder: str,
+    aliases: DataFrame,
+    table: MaintainedTable,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Reports and laboratories per canonical region and year, over the latest version of every report.
+
+    The state has one version per report.  A batch adds its changes, summed per region, to the totals
+    published before, so its cost follows the batch and the number of regions, not all reports.
+    """
+    status = F.col("status_sekolah")
+    versions = primary_stream(spark, primary_folder, files_per_batch).select(
+        "report_id",
+        F.col("reported_at").cast("string").alias("reported_at"),  # in this form, later is greater
+        F.coalesce(status != schemas.SUBTOTAL_STATUS, F.lit(False)).alias("counts"),
+        "region",
+        "year",
+        F.col("total").cast("long").alias("total"),
+    )
+    changes = versions.groupBy("report_id").applyInPandasWithState(_changes, CORRECTED_TOTALS, _VERSION, "append", GroupStateTimeout.NoTimeout)
+    sums = {name: F.sum(name) for name in ("reports", "labs", "filled")}
+
+    def publish(batch: DataFrame, tag: str) -> bool:
+        changed = canonical_rollup(batch, "region", aliases, sums, extra_keys=["year"])
+        totals = table.current().unionByName(changed).groupBy("region", "year").agg(*[total.alias(name) for name, total in sums.items()])
+        return table.replace(totals.where("reports > 0"), tag)
+
+    return _run(changes.writeStream.foreachBatch(_apply_once(publish, checkpoint)), checkpoint, trigger)
+
+
+def corrected_totals(table: MaintainedTable) -> DataFrame:
+    """The running totals as published last: region, year, reports and labs, NULL where no report has a number."""
+    return table.current().select("region", "year", "reports", F.when(F.col("filled") > 0, F.col("labs")).alias("labs"))

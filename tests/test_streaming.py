@@ -108,3 +108,28 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, alia
     for folder in ("in", "junior"):
         (tmp_path / "fresh" / folder).symlink_to(tmp_path / folder)
     assert got == _start(name, spark, tmp_path / "fresh", aliases, "only")
+
+
+def test_corrections_take_back_what_they_replace_in_any_order(spark, aliases, tmp_path):
+    # made-up reports: a correction that moves to another region and year, one that becomes a subtotal, late old versions
+    day = "2024-05-{:02} 10:00:00".format
+    versions = [
+        (1, "PROV. A", "Negeri", 5, 2023, day(1)),
+        (1, "PROV. B", "Negeri", 7, 2024, day(3)),
+        (2, "PROV. A", "Negeri", 4, 2023, day(2)),
+        (2, "PROV. A", "Negeri dan Swasta", 4, 2023, day(4)),
+        (3, "A", "Swasta", None, 2022, day(2)),
+        (4, "PROV. B", None, 9, 2024, day(1)),
+        (4, "PROV. B", "Negeri", 1, 2024, day(2) + ".5"),
+        (4, "PROV. B", "Negeri", 1, 2024, day(2) + ".5"),
+    ]
+    orders = [[[0, 2, 4, 5], [1, 3], [6, 7]], [[7, 3, 1], [5, 0, 2, 6, 4]], [[3], [1], [0, 1, 2], [6], [4, 5, 7]]]
+    for n, batches in enumerate(orders):
+        root = tmp_path / str(n)
+        table = MaintainedTable(spark, str(root / "totals"), ["region", "year"], "region", labs.CORRECTED_TOTALS)
+        for batch in batches:
+            rows = spark.createDataFrame([versions[i] for i in batch], "report_id long, region string, status_sekolah string, total int, year int, at string")
+            rows = rows.withColumn("regency", F.lit("K")).withColumn("reported_at", F.col("at").cast("timestamp_ntz"))
+            rows.select(*schemas.PRIMARY_LABS.names).write.mode("append").parquet(str(root / "in"))
+            labs.start_corrected_totals(spark, str(root / "in"), aliases, table, str(root / "checkpoint"), files_per_batch=1).awaitTermination()
+        assert sorted(map(tuple, labs.corrected_totals(table).collect())) == [("A", 2022, 1, None), ("B", 2024, 2, 8)]

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from equimetrics import schemas
 from equimetrics.plans.education import layer_csv_export
 from equimetrics.plans.segments import segment_regions
-from equimetrics.sources.files import read_csv, read_headerless
+from equimetrics.sources.files import read_csv, read_headerless, write_csv
 from equimetrics.sources.tables import DECLARED
 
 
@@ -35,3 +35,9 @@ def test_a_wrong_type_stops_every_job(spark, small, tmp_path, job):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(ValueError, match="schools_sd"):
         job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("text", ["two\nlines", "two\rlines"])
+def test_a_text_with_a_line_break_is_refused(spark, tmp_path, text):
+    with pytest.raises((PySparkException, Py4JJavaError), match="region holds a line break"):
+        write_csv(spark.createDataFrame([("A", 1), (text, 2)], "region string, n int"), str(tmp_path / "out"))

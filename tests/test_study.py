@@ -1,10 +1,11 @@
 """The whole study from CSV extracts, and the ranking of segments by service."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from equimetrics import schemas
-from equimetrics.plans import segments
+from equimetrics.plans import education, segments, study
 from equimetrics.plans.education import gold_rows
 from equimetrics.plans.study import run_study
 from equimetrics.sources.files import write_csv
@@ -57,3 +58,23 @@ def test_members_come_in_order_up_to_the_limit(spark):
     rows = [("B", 1), ("C", 0), ("A", 1), ("A", 0)]
     got = segments.members_rows(spark.createDataFrame(rows, "region string, cluster int"), 3).collect()
     assert [(r.cluster, r.region) for r in got] == [(0, "A"), (0, "C"), (1, "A")]
+
+
+def test_each_stage_replaces_its_own_outputs_and_needs_the_one_before(spark, small, tmp_path):
+    output = str(tmp_path / "study")
+    for stage in (education.derive_gold, study.cluster_saved_gold, study.evaluate_saved_segments):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            stage(spark, output)
+    assert not (tmp_path / "study").exists()
+    rows = {r.output: r for r in study.staged_study(spark, small, output).collect()}
+    assert [rows[name].stage for names in study.OUTPUTS.values() for name in names] == [1, 1, 2, 2, 3, 3, 3, 4]
+    gold = gold_rows(load_region_sources(spark, small))
+    assert rows["silver"].rows == rows["silver_csv"].rows == rows["gold"].rows == rows["gold_csv"].rows == gold.count()
+    assert rows["gold_csv"].fields == gold.columns and rows["labels"].fields == ["region", "cluster"]
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "study").rglob("*.parquet") if "evaluation" not in p.parts}
+    scored = study.evaluate_saved_segments(spark, output)
+    assert {p: p.stat().st_mtime_ns for p in before} == before
+    # The saved clustering gives the scores of its own labels.
+    sizes = {r["cluster"]: r["count"] for r in spark.read.csv(f"{output}/labels", header=True).groupBy("cluster").count().collect()}
+    assert {str(r.cluster): r.members for r in scored.collect()} == sizes
+    assert scored.columns == segments.evaluation_rows(segments.region_segmentation(spark, small).labelled).columns
