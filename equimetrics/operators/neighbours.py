@@ -79,11 +79,12 @@ def _visits(points: DataFrame, columns: list[str], centres: np.ndarray, sizes: n
 
 
 def _compared(visits: DataFrame, placed: DataFrame, columns: list[str]) -> DataFrame:
-    """(point, other, distance) for the points met in the visited cells, but for those that are certainly too far."""
+    """(point, other, distance) for the points met in the visited cells and within reach."""
     x, y = visits.alias("x"), placed.alias("y")
-    squares = " + ".join(f"(x.{c} - y.{c}) * (x.{c} - y.{c})" for c in columns)
-    near = F.expr(f"x.cell = y.cell AND (x.reach IS NULL OR abs(y.off - x.away) <= x.reach * (1 + {SLACK}) + {SLACK})")
-    return x.join(y, near).selectExpr("x.point", f"sqrt({squares}) AS distance", "explode(y.names) AS other")
+    distance = "sqrt(" + " + ".join(f"(x.{c} - y.{c}) * (x.{c} - y.{c})" for c in columns) + ")"
+    limit = f"x.reach * (1 + {SLACK}) + {SLACK}"
+    near = F.expr(f"x.cell = y.cell AND (x.reach IS NULL OR (abs(y.off - x.away) <= {limit} AND {distance} <= {limit}))")
+    return x.join(y, near).selectExpr("x.point", f"{distance} AS distance", "explode(y.names) AS other")
 
 
 def nearest_others(rows: DataFrame, name: str, columns: list[str], count: int = 10, most_cells: int = MOST_CELLS) -> DataFrame:
