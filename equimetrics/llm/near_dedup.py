@@ -158,9 +158,9 @@ def _cells(classes: DataFrame, collections: int) -> DataFrame:
         for j in range(i)
     ]
     placed = classes.select(F.inline(F.array(*tables)), "id", "n_shingles", "bits")
-    return placed.selectExpr(
-        "*", "min(id) OVER (PARTITION BY cell) AS first", "max(id) OVER (PARTITION BY cell) AS last"
-    ).where("first < last").drop("last")
+    # Summed up before the shuffle, so that a cell with very many classes is never gathered in one task.
+    shared = placed.groupBy("cell").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    return placed.join(staged(shared, "shared-cells"), "cell")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
