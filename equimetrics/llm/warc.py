@@ -36,14 +36,14 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes:
     Payloads shorter than ``least_bytes`` and those that occur once refer to nothing.  Rows with a null
     id refer to the largest id.
     """
-    same = pages.select(F.col(id_col).alias("id"), F.sha2(F.col(payload_col), 256).alias("same"), F.octet_length(payload_col).alias("size"))
-    repeated = same.where(F.col("size") >= least_bytes).groupBy("same").agg(F.max("id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
-    key = F.when(F.octet_length(payload_col) >= least_bytes, F.sha2(F.col(payload_col), 256))
-    return (
-        pages.join(repeated, key == F.col("same"), "left")
-        .withColumn("refers_to", F.when(~F.col(id_col).eqNullSafe(F.col("stored")), F.col("stored")))
-        .drop("same", "stored")
-    )
+    columns = [c for c in pages.columns if c != "refers_to"]
+    long = F.coalesce(F.octet_length(payload_col) >= least_bytes, F.lit(False))
+    same = pages.where(long).select(F.col(id_col).alias("id"), F.sha2(F.col(payload_col), 256).alias("__same"))
+    repeated = same.groupBy("__same").agg(F.max("id").alias("__stored"), F.count("*").alias("n")).where("n > 1").drop("n")
+    refers_to = F.when(~F.col(id_col).eqNullSafe(F.col("__stored")), F.col("__stored")).alias("refers_to")
+    compared = pages.where(long).join(repeated, F.sha2(F.col(payload_col), 256) == F.col("__same"), "left").select(*columns, refers_to)
+    # Short payloads refer to nothing and take no part in the shuffle.
+    return compared.union(pages.where(~long).select(*columns, F.lit(None).cast(pages.schema[id_col].dataType).alias("refers_to")))
 
 
 def _digest(payload: bytes) -> str:
