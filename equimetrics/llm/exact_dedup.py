@@ -1,12 +1,12 @@
 """Exact duplicates: a two-pass Bloom filter lets rows that occur once pass without a shuffle.
 
-The first pass sends every text's digest to a few positions of a fixed number of filter bits
+The first pass sends every text's digest to a few positions of a bit filter sized by the input
 and keeps the positions hit more than once.  The second pass tests each row against that
 filter: a row with a position that only it hit occurs once and passes straight through.
 Only the others, the copies and a few false alarms, are shuffled and grouped by digest.
 
-The filter is broadcast.  It never has more than ``filter_bits / 64`` rows, however large the
-input.  An input much larger than the filter costs more false alarms, never a wrong result.
+The filter is broadcast, so it stops growing at ``MOST_BITS``, enough for about a hundred
+million texts.  A larger input costs more false alarms, never a wrong result.
 
 Texts are equal when they are identical after deleting white space (space and U+0009 to
 U+000D).  A null text counts as empty.  Of equal texts the longest original stays, then the one
@@ -21,10 +21,16 @@ from pyspark.sql import functions as F
 from equimetrics.llm.staging import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-FILTER_BITS = 1 << 26
+BITS_PER_TEXT = 16  # about one in seventy texts that occur once is then a false alarm
+MOST_BITS = 1 << 29  # at most 8 million rows to broadcast
 HASHES = 2
 
 
+def filter_size(texts: int) -> int:
+    """The number of filter bits for so many texts, a power of two."""
+    return min(MOST_BITS, 1 << max(10, (BITS_PER_TEXT * texts - 1).bit_length()))
+
+
 def text_digest(text: Column) -> Column:
     """Lower-case hex SHA-256 of the text without its white space."""
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
@@ -34,7 +40,7 @@ def _position(digest: Column, seed: int, filter_bits: int) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(filter_bits))
 
 
-def repeat_filter(digests: DataFrame, column: str, filter_bits: int = FILTER_BITS) -> DataFrame:
+def repeat_filter(digests: DataFrame, column: str, filter_bits: int) -> DataFrame:
     """The filter positions that more than one row hits, as 64-bit words: (word, bits)."""
     positions = F.array(*[_position(F.col(column), seed, filter_bits) for seed in range(HASHES)])
     return (
@@ -47,7 +53,7 @@ def repeat_filter(digests: DataFrame, column: str, filter_bits: int = FILTER_BIT
     )
 
 
-def split_by_filter(rows: DataFrame, digest: str, repeats: DataFrame, filter_bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+def split_by_filter(rows: DataFrame, digest: str, repeats: DataFrame, filter_bits: int) -> tuple[DataFrame, DataFrame]:
     """Rows that certainly occur once, and those that may repeat, without a shuffle."""
     columns = rows.columns
     tested = rows
@@ -74,7 +80,7 @@ def _groups(suspects: DataFrame) -> DataFrame:
     )
 
 
-def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None) -> DataFrame:
     """One row per input row: id, keep_id, group_size, kept and the digest of the normalised text.
 
     ``kept`` is true where the row's id is ``keep_id``; rows that repeat both id and text share it.
@@ -88,6 +94,7 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ),
         "text-digests",
     )
+    filter_bits = filter_bits or filter_size(digests.count())
     repeats = staged(repeat_filter(digests, "digest", filter_bits), "repeat-filter")
     once, suspects = split_by_filter(digests, "digest", repeats, filter_bits)
     groups = staged(_groups(suspects), "copy-groups")
@@ -102,7 +109,7 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None) -> DataFrame:
     """The documents with one row left of every group of equal texts; columns as given.
 
     Texts that occur once are never shuffled.
@@ -116,6 +123,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ),
         "text-digests",
     )
+    filter_bits = filter_bits or filter_size(digests.count())
     repeats = staged(repeat_filter(digests, "digest", filter_bits), "repeat-filter")
     _, suspects = split_by_filter(digests, "digest", repeats, filter_bits)
     keepers = staged(_groups(suspects), "copy-groups").select(

@@ -46,11 +46,13 @@ def test_one_row_of_each_group_stays_even_where_rows_repeat(spark):
     assert left.where("doc_id IS NULL").count() == 1
 
 
-def test_rows_that_occur_once_are_not_shuffled(spark):
-    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
-    repeats = exact_dedup.repeat_filter(docs, "text")
-    once, suspects = exact_dedup.split_by_filter(docs, "text", repeats)
-    assert (once.count(), suspects.count()) == (200, 0)
+@pytest.mark.parametrize("size", [200, 20_000])
+def test_few_rows_that_occur_once_are_shuffled_at_any_size(spark, size):
+    docs = spark.range(size).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    bits = exact_dedup.filter_size(size)
+    once, suspects = exact_dedup.split_by_filter(docs, "text", exact_dedup.repeat_filter(docs, "text", bits), bits)
+    assert suspects.count() < size / 40
+    assert once.count() + suspects.count() == size
 
 
 def test_empty_table(spark):
