@@ -1,9 +1,9 @@
 """The exact nearest other rows of every row, without comparing all pairs.
 
 Rows with equal coordinates act as one point, so a large group of them costs no more than one row.
-Points are dealt to cells around a bounded sample of them.  A point is first compared with its own
-surroundings only; the distance to the last neighbour found there tells which other cells, and which
-points in them, can hold a nearer one.  By the triangle inequality no neighbour is missed.
+Points are dealt to box-shaped blocks of about equal size, split where a bounded sample of them has its
+medians.  A point is first compared with its own block; the distance to the last neighbour found there
+tells which other blocks can hold a nearer one.  No other block is visited, and no neighbour missed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,11 @@ from pyspark.sql.window import Window
 
 from equimetrics.session import fresh_dir
 
-MOST_CELLS = 2000
+BLOCK_SIZE = 8000
+MOST_BLOCKS = 256
+SAMPLE = 20_000
+LEAF_SIZE = 256
+MOST_PAIRS = 4_000_000  # held at once while a block is searched
 SLACK = 1e-9  # covers rounding, so that a neighbour exactly at the limit is not missed
 
 
@@ -29,96 +33,171 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _first(df: DataFrame, groups: list[str], order: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group; Spark also cuts to ``n`` before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return df.withColumn("__place", place).where(F.col("__place") <= n).drop("__place")
+def _halves(points: np.ndarray) -> tuple[int, float]:
+    """The column in which the points spread most, and their median there."""
+    low, high = np.quantile(points, [0.1, 0.9], axis=0)
+    column = int(np.argmax(high - low if (high > low).any() else np.ptp(points, axis=0)))
+    return column, float(np.median(points[:, column]))
 
 
-def _distances(points: pd.DataFrame, columns: list[str], centres: np.ndarray) -> np.ndarray:
-    differences = (points[c].to_numpy()[:, None] - centres[:, i] for i, c in enumerate(columns))
-    return np.sqrt(sum(d * d for d in differences))
+def _cuts(sample: np.ndarray, depth: int) -> list[tuple[int, float]]:
+    """A complete tree of cuts; those below cut i are 2i + 1 and 2i + 2."""
+    cuts, parts = [], [sample]
+    for _ in range(depth):
+        below = []
+        for part in parts:
+            column, cut = _halves(part) if len(part) else (0, 0.0)
+            cuts.append((column, cut))
+            right = part[:, column] > cut
+            below += [part[~right], part[right]]
+        parts = below
+    return cuts
 
 
-def _in_cells(points: DataFrame, columns: list[str], centres: np.ndarray) -> DataFrame:
-    """``points`` with the nearest centre as ``cell`` and the distance to it as ``off``."""
+def _in_blocks(points: DataFrame, columns: list[str], cuts: list[tuple[int, float]]) -> DataFrame:
+    """``points`` with the number of their block."""
+    column, cut = np.array([c for c, _ in cuts], int), np.array([c for _, c in cuts], float)
 
-    def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                part = frame.iloc[start : start + 1000]
-                away = _distances(part, columns, centres)
-                yield part.assign(cell=away.argmin(axis=1).astype("int32"), off=away.min(axis=1))
+            x, node = frame[columns].to_numpy(float), np.zeros(len(frame), int)
+            while len(node) and node[0] < len(cuts):
+                node = 2 * node + 1 + (x[np.arange(len(x)), column[node]] > cut[node])
+            yield frame.assign(block=(node - len(cuts)).astype("int32"))
 
-    kinds = ", ".join(f"{c} double" for c in columns)
-    return points.select("point", *columns, "names").mapInPandas(assign, f"point string, {kinds}, names array<string>, cell int, off double")
+    return points.mapInPandas(place, f"{_kinds(columns)}, first boolean, block int")
 
 
-def _visits(points: DataFrame, columns: list[str], centres: np.ndarray, sizes: np.ndarray, radii: np.ndarray, wanted: int) -> DataFrame:
-    """The cells that each point must be compared with: (point, columns, cell, away, reach).
+def _kinds(columns: list[str]) -> str:
+    return ", ".join(["name string", *(f"{c} double" for c in columns)])
 
-    ``reach`` is the distance within which its neighbours are known to lie.  Where it is null, the
-    nearest cells that together hold ``wanted`` names are visited.
+
+def _squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Squared distances of all rows of ``x`` to all of ``y``, and how far rounding can put them off."""
+    xx, yy = (x * x).sum(axis=1), (y * y).sum(axis=1)
+    return xx[:, None] + yy - 2 * (x @ y.T), 1e-13 * (xx.max() + yy.max())
+
+
+def _gaps(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Distance of every row of ``x`` to a box."""
+    return np.sqrt((np.maximum(np.maximum(low - x, x - high), 0.0) ** 2).sum(axis=1))
+
+
+def _visits(placed: DataFrame, columns: list[str], boxes: list[tuple[int, np.ndarray, np.ndarray]], wanted: int) -> DataFrame:
+    """Every point once per block that can hold one of its neighbours: (name, columns, reach, block).
+
+    ``reach`` is the distance within which the neighbours are known to lie, from the point's own block.
+    """
+
+    def visit(block: pd.DataFrame) -> pd.DataFrame:
+        y = block[columns].to_numpy(float)
+        asked = block[block["first"].to_numpy(bool)]
+        x, reach = asked[columns].to_numpy(float), np.full(len(asked), np.inf)
+        step = max(1, MOST_PAIRS // len(y))
+        for start in range(0, len(x) if len(y) >= wanted else 0, step):
+            squares, off = _squares(x[start : start + step], y)
+            last = np.partition(squares, wanted - 1, axis=1)[:, wanted - 1]
+            reach[start : start + step] = np.sqrt(np.maximum(last, 0.0) + off) * (1 + SLACK) + SLACK
+        asked = asked[["name", *columns]].assign(reach=reach)
+        return pd.concat([asked[_gaps(x, low, high) <= reach].assign(block=number) for number, low, high in boxes])
+
+    return placed.groupBy("block").applyInPandas(visit, f"{_kinds(columns)}, reach double, block int")
+
+
+def _leaves(points: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers of ``points`` in small groups that lie close together."""
+    parts = [np.arange(len(points))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= LEAF_SIZE:
+            yield part
+        else:
+            order = np.argsort(points[part, _halves(points[part])[0]], kind="stable")
+            parts += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
+
+
+def _nearest(found: pd.DataFrame, wanted: int) -> pd.DataFrame:
+    found = found.sort_values(["row", "distance", "other"], kind="stable")
+    return found[found.groupby("row").cumcount() < wanted]
+
+
+def _search(asked: pd.DataFrame, names: np.ndarray, y: np.ndarray, leaves: list, columns: list[str], wanted: int) -> pd.DataFrame:
+    """For each row of ``asked`` the nearest rows of one block within its reach."""
+    x, reach = asked[columns].to_numpy(float), asked["reach"].to_numpy(float).copy()
+    found, held = [], 0
+    for rows, low, high in leaves:
+        near = np.flatnonzero(_gaps(x, low, high) <= reach)
+        if not len(near):
+            continue
+        squares, off = _squares(x[near], y[rows])
+        i, j = np.nonzero(squares <= (reach[near] ** 2 + off)[:, None])
+        i, j = near[i], rows[j]
+        distance = np.sqrt(sum((x[i, c] - y[j, c]) ** 2 for c in range(len(columns))))
+        found.append(pd.DataFrame({"row": i, "distance": distance, "other": names[j]}))
+        held += len(i)
+        if held > MOST_PAIRS:
+            best = _nearest(pd.concat(found), wanted)
+            last = best.groupby("row")["distance"].agg(["size", "max"]).query("size == @wanted")["max"]
+            reach[last.index] = np.minimum(reach[last.index], last * (1 + SLACK) + SLACK)
+            found, held = [best], len(best)
+    if not held:
+        return pd.DataFrame({"name": [], "distance": [], "other": []})
+    best = _nearest(pd.concat(found), wanted)
+    return pd.DataFrame({"name": asked["name"].to_numpy()[best["row"]], "distance": best["distance"].to_numpy(), "other": best["other"].to_numpy()})
+
+
+def _compared(visits: DataFrame, placed: DataFrame, columns: list[str], wanted: int, blocks: int) -> DataFrame:
+    """(name, distance, other) for the nearest rows in each visited block.
+
+    A block's own rows come before its visitors, which then stream past them.
     """
 
-    def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, members, block = None, [], None
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                part = frame.iloc[start : start + 1000]
-                away, reach = _distances(part, columns, centres), part["reach"].to_numpy(dtype=float)
-                order = np.argsort(away, axis=1, kind="stable")
-                before = np.cumsum(sizes[order], axis=1) - sizes[order]
-                nearest = np.zeros(away.shape, bool)
-                np.put_along_axis(nearest, order, before < wanted, axis=1)
-                visited = np.where(np.isnan(reach)[:, None], nearest, away - radii <= reach[:, None] * (1 + SLACK) + SLACK)
-                row, cell = np.nonzero(visited & (sizes > 0))
-                yield part.iloc[row].assign(cell=cell.astype("int32"), away=away[row, cell])
-
-    kinds = ", ".join(f"{c} double" for c in columns)
-    return points.select("point", *columns, "reach").mapInPandas(visit, f"point string, {kinds}, reach double, cell int, away double")
-
-
-def _compared(visits: DataFrame, placed: DataFrame, columns: list[str]) -> DataFrame:
-    """(point, other, distance) for the points met in the visited cells and within reach."""
-    x, y = visits.alias("x"), placed.alias("y")
-    distance = "sqrt(" + " + ".join(f"(x.{c} - y.{c}) * (x.{c} - y.{c})" for c in columns) + ")"
-    limit = f"x.reach * (1 + {SLACK}) + {SLACK}"
-    near = F.expr(f"x.cell = y.cell AND (x.reach IS NULL OR (abs(y.off - x.away) <= {limit} AND {distance} <= {limit}))")
-    return x.join(y, near).selectExpr("x.point", f"{distance} AS distance", "explode(y.names) AS other")
-
-
-def nearest_others(rows: DataFrame, name: str, columns: list[str], count: int = 10, most_cells: int = MOST_CELLS) -> DataFrame:
+            for number, part in frame.groupby("block"):
+                if number != at:
+                    at, members, block = number, [], None
+                own = part["reach"].isna()
+                members.append(part[own])
+                if own.all():
+                    continue
+                if block is None:
+                    rows = pd.concat(members)
+                    y = rows[columns].to_numpy(float)
+                    block = rows["name"].to_numpy(), y, [(leaf, y[leaf].min(axis=0), y[leaf].max(axis=0)) for leaf in _leaves(y)]
+                yield _search(part[~own], *block, columns, wanted)
+
+    both = placed.select("name", *columns, F.lit(None).cast("double").alias("reach"), "block").unionByName(visits)
+    dealt = both.repartition(2 * blocks, "block").sortWithinPartitions("block", F.col("reach").asc_nulls_first())
+    return dealt.mapInPandas(search, "name string, distance double, other string")
+
+
+def nearest_others(rows: DataFrame, name: str, columns: list[str], count: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For every row its ``count`` nearest others by Euclidean distance: (name, rank, other, distance).
 
     Names are unique strings, the columns finite doubles.  Equally near rows are ranked by name.  Where
-    there are fewer others than ``count``, all are listed.  The cells' centres are a sample of at most
-    ``most_cells`` points; they are all that reaches the driver.
+    there are fewer others than ``count``, all are listed.  Blocks hold ``block_size`` points or more, and
+    there are at most ``MOST_BLOCKS``; their limits and a bounded sample are all that reaches the driver.
     """
     wanted = count + 1  # a row meets itself too
     rows = _written(rows.select(F.col(name).alias("name"), *columns), "neighbour-rows")
     # Of rows with equal coordinates, only the first few names can be among anyone's neighbours.
-    points = _written(
-        _first(rows, columns, ["name"], wanted).groupBy(*columns).agg(F.sort_array(F.collect_list("name")).alias("names")).withColumn("point", F.col("names")[0]),
-        "neighbour-points",
-    )
-    cells = min(most_cells, max(1, math.isqrt(points.count())))
-    sample = points.orderBy(F.xxhash64("point"), "point").limit(cells).select(*columns).collect()
-    centres = np.array([tuple(r) for r in sample], float).reshape(-1, len(columns))
-    if not len(centres):
-        return rows.select("name", F.lit(0).alias("rank"), F.col("name").alias("other"), F.lit(0.0).alias("distance")).withColumnRenamed("name", name)
-
-    placed = _written(_in_cells(points, columns, centres), "neighbour-cells")
-    sizes, radii = np.zeros(len(centres), int), np.zeros(len(centres))
-    for r in placed.groupBy("cell").agg(F.sum(F.size("names")).alias("names"), F.max("off").alias("radius")).collect():
-        sizes[r["cell"]], radii[r["cell"]] = r["names"], r["radius"]
-
-    nearby = _compared(_visits(placed.withColumn("reach", F.lit(None).cast("double")), columns, centres, sizes, radii, wanted), placed, columns)
-    reach = _first(nearby, ["point"], ["distance", "other"], wanted).groupBy("point").agg(F.max("distance").alias("reach"))
-    visits = _visits(placed.join(reach, "point"), columns, centres, sizes, radii, wanted)
-    nearest = _first(_compared(_written(visits, "neighbour-visits"), placed, columns), ["point"], ["distance", "other"], wanted)
-    lists = nearest.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("near"))
-
-    found = placed.select("point", *columns).join(lists, "point").drop("point")
+    place = F.row_number().over(Window.partitionBy(*columns).orderBy("name"))
+    points = _written(rows.withColumn("place", place).where(F.col("place") <= wanted).select("name", *columns, (F.col("place") == 1).alias("first")), "neighbour-points")
+    size = points.count()
+    depth = int(math.log2(min(MOST_BLOCKS, max(1, size // block_size))))
+    sample = points.where(F.pmod(F.xxhash64("name"), F.lit(max(1, size))) < SAMPLE).select(*columns).collect() if depth else []
+    cuts = _cuts(np.array([tuple(r) for r in sample], float).reshape(-1, len(columns)), depth)
+
+    placed = _written(_in_blocks(points, columns, cuts), "neighbour-blocks")
+    limits = placed.groupBy("block").agg(*[f(c).alias(f"{f.__name__}_{i}") for f in (F.min, F.max) for i, c in enumerate(columns)]).collect()
+    boxes = [(r[0], np.array(r[1 : len(columns) + 1]), np.array(r[len(columns) + 1 :])) for r in limits]
+    found = _compared(_visits(placed, columns, boxes, wanted), placed, columns, wanted, 2**depth)
+
+    near = F.slice(F.sort_array(F.collect_list(F.struct("distance", "other"))), 1, wanted)
+    lists = found.groupBy("name").agg(near.alias("near"))
+    known = placed.where("first").select("name", *columns).join(lists, "name").drop("name")
     others = F.slice(F.filter("near", lambda n: n["other"] != F.col("name")), 1, count)
-    ranked = rows.join(found, columns).select("name", F.posexplode(others).alias("place", "n"))
+    ranked = rows.join(known, columns).select("name", F.posexplode(others).alias("place", "n"))
     return ranked.select(F.col("name").alias(name), (F.col("place") + 1).alias("rank"), F.col("n.other").alias("other"), F.col("n.distance").alias("distance"))
