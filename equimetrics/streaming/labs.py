@@ -8,7 +8,7 @@ the sink idempotent: a batch replayed after a failure is not applied twice.
 The stream's id is kept with its checkpoint, so a new checkpoint's batches are
 never taken for those of an earlier one.
 
-``start_corrected_totals`` keeps the counting version of every report as state of its own, so that a
+``start_corrected_totals`` keeps the latest version of every report in a table beside the totals, so that a
 correction can take the older version's laboratories out of the totals again.
 
 No watermark is set: late rows (old periods, late ``reported_at``) must
@@ -19,14 +19,12 @@ month grain.  The latest reports need no state: the table has them.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from equimetrics import schemas
 from equimetrics.functions.text import lenient_number
@@ -191,27 +189,32 @@ CORRECTED_TOTALS = T.StructType(
         T.StructField("filled", T.LongType()),
     ]
 )
-_VERSION = "reported_at string, counts boolean, region string, year int, total long"
-
-
-def _changes(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new versions of one report change in the totals: the older version out, the latest one in."""
-    old = state.get if state.exists else None
-    latest = old
-    for rows in versions:
-        row = rows.sort_values(["reported_at", "region", "year"], kind="stable").iloc[-1]
-        if latest is None or row["reported_at"] > latest[0]:
-            total = None if pd.isna(row["total"]) else int(row["total"])
-            latest = (row["reported_at"], bool(row["counts"]), row["region"], int(row["year"]), total)
-    if latest == old:
-        return
-    state.update(latest)
-    changed = [(sign, version) for sign, version in ((-1, old), (1, latest)) if version and version[1]]
-    if changed:
-        yield pd.DataFrame(
-            [(region, year, sign, sign * (total or 0), sign * (total is not None)) for sign, (_, _, region, year, total) in changed],
-            columns=CORRECTED_TOTALS.names,
-        )
+_VERSION = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+        T.StructField("counts", T.BooleanType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
+
+
+def _newer(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The latest version of each report in ``batch`` if it is later than the known one, which comes along as ``old``."""
+    latest = latest_per_key(batch, ["report_id"], "reported_at")
+    replaced = known.join(latest, "report_id", "left_semi").select("report_id", F.struct(*known.columns).alias("old"))
+    return latest.join(replaced, "report_id", "left").where(F.col("old").isNull() | (F.col("reported_at") > F.col("old.reported_at")))
+
+
+def _changes(newer: DataFrame) -> DataFrame:
+    """What new versions change in the totals: the older version out, the latest one in."""
+    kept = ("counts", "region", "year", "total")
+    both = F.array(F.struct(F.lit(1).alias("sign"), *kept), F.struct(F.lit(-1).alias("sign"), *[F.col(f"old.{c}").alias(c) for c in kept]))
+    return newer.select(F.inline(both)).where("counts").selectExpr(
+        "region", "year", "sign AS reports", "sign * coalesce(total, 0) AS labs", "sign * int(total IS NOT NULL) AS filled"
+    )
 
 
 def start_corrected_totals(
@@ -225,27 +228,31 @@ def start_corrected_totals(
 ) -> StreamingQuery:
     """Reports and laboratories per canonical region and year, over the latest version of every report.
 
-    The state has one version per report.  A batch adds its changes, summed per region, to the totals
-    published before, so its cost follows the batch and the number of regions, not all reports.
+    A batch looks up the older versions of its own reports, adds what they change, summed per region, to
+    the totals published before, and only then saves its versions: one that is stopped in between finds
+    its totals applied and the older versions still in place.
     """
-    status = F.col("status_sekolah")
     versions = primary_stream(spark, primary_folder, files_per_batch).select(
         "report_id",
-        F.col("reported_at").cast("string").alias("reported_at"),  # in this form, later is greater
-        F.coalesce(status != schemas.SUBTOTAL_STATUS, F.lit(False)).alias("counts"),
+        "reported_at",
+        F.coalesce(F.col("status_sekolah") != schemas.SUBTOTAL_STATUS, F.lit(False)).alias("counts"),
         "region",
         "year",
         F.col("total").cast("long").alias("total"),
     )
-    changes = versions.groupBy("report_id").applyInPandasWithState(_changes, CORRECTED_TOTALS, _VERSION, "append", GroupStateTimeout.NoTimeout)
+    known = MaintainedTable(spark, f"{table.store.root}/versions", ["report_id"], "reported_at", _VERSION)
     sums = {name: F.sum(name) for name in ("reports", "labs", "filled")}
 
     def publish(batch: DataFrame, tag: str) -> bool:
-        changed = canonical_rollup(batch, "region", aliases, sums, extra_keys=["year"])
+        newer = _newer(batch, known.current()).persist()
+        changed = canonical_rollup(_changes(newer), "region", aliases, sums, extra_keys=["year"])
         totals = table.current().unionByName(changed).groupBy("region", "year").agg(*[total.alias(name) for name, total in sums.items()])
-        return table.replace(totals.where("reports > 0"), tag)
+        table.replace(totals.where("reports > 0"), tag)
+        known.merge_latest(newer.drop("old"), tag)
+        newer.unpersist()
+        return True
 
-    return _run(changes.writeStream.foreachBatch(_apply_once(publish, checkpoint)), checkpoint, trigger)
+    return _run(versions.writeStream.foreachBatch(_apply_once(publish, checkpoint)), checkpoint, trigger)
 
 
 def corrected_totals(table: MaintainedTable) -> DataFrame:

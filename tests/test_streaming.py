@@ -1,6 +1,7 @@
 """Streaming jobs over small made-up report files, stopped and resumed."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from equimetrics import schemas
@@ -133,3 +134,26 @@ def test_corrections_take_back_what_they_replace_in_any_order(spark, aliases, tm
             rows.select(*schemas.PRIMARY_LABS.names).write.mode("append").parquet(str(root / "in"))
             labs.start_corrected_totals(spark, str(root / "in"), aliases, table, str(root / "checkpoint"), files_per_batch=1).awaitTermination()
         assert sorted(map(tuple, labs.corrected_totals(table).collect())) == [("A", 2022, 1, None), ("B", 2024, 2, 8)]
+
+
+@pytest.mark.parametrize("stopped", ["before the stream's commit", "before the versions are saved", "with a new checkpoint"])
+def test_corrected_totals_count_a_repeated_batch_once(spark, aliases, tmp_path, monkeypatch, stopped):
+    def run(checkpoint):
+        table = MaintainedTable(spark, str(tmp_path / "totals"), ["region", "year"], "region", labs.CORRECTED_TOTALS)
+        labs.start_corrected_totals(spark, str(tmp_path / "in"), aliases, table, str(tmp_path / checkpoint)).awaitTermination()
+        return sorted(map(str, labs.corrected_totals(table).collect()))
+
+    _reports(spark).write.parquet(str(tmp_path / "in"))
+    if stopped == "before the versions are saved":
+        with monkeypatch.context() as m:
+            m.setattr(MaintainedTable, "merge_latest", lambda *_: 1 / 0)
+            with pytest.raises(StreamingQueryException):
+                run("first")
+    first = run("first")
+    if stopped == "before the stream's commit":
+        for commit in (tmp_path / "first" / "commits").iterdir():
+            commit.unlink()
+    assert first and run("second" if stopped == "with a new checkpoint" else "first") == first
+    latest = latest_per_key(_reports(spark), ["report_id"], "reported_at").where(F.col("status_sekolah") != schemas.SUBTOTAL_STATUS)
+    table = MaintainedTable(spark, str(tmp_path / "totals"), ["region", "year"], "region", labs.CORRECTED_TOTALS)
+    assert labs.corrected_totals(table).agg(F.sum("reports")).first()[0] == latest.count()
