@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from equimetrics import schemas
 from equimetrics.operators.cleaning import (
+    deduplicate_rows,
     drop_subtotals,
     keep_period,
     latest_per_key,
@@ -108,3 +109,11 @@ def test_headerless_lines_of_another_width_fail(spark, tmp_path):
         read_headerless(spark, str(folder), 12).collect()
     (folder / "part.csv").write_text(",".join(["x"] * 12) + "\n")
     assert read_headerless(spark, str(folder), 12).count() == 1
+
+
+def test_rows_are_dealt_out_evenly_before_copies_are_dropped(spark, capsys):
+    rows = deduplicate_rows(spark.range(50).selectExpr("id % 7 AS a", "IF(id % 2 = 0, NULL, 'x') AS b"))
+    assert rows.count() == 14
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan.split("REBALANCE_PARTITIONS_BY_NONE")[0] and "HashAggregate" not in plan.split("REBALANCE_PARTITIONS_BY_NONE")[1]
