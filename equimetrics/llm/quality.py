@@ -197,6 +197,5 @@ def rate_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def drop_poor(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The documents whose text is good with at least the given probability; columns as given."""
-    return rate_quality(docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("__text")), "__text").where(
-        F.col("good") >= threshold
-    ).select("doc.*")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # the text is read from in here, so it is written only once
+    return rate_quality(whole, f"doc.{text_col}").where(F.col("good") >= threshold).select("doc.*")

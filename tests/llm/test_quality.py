@@ -46,3 +46,11 @@ def test_columns_stay_and_empty_tables_work(spark):
     docs = spark.createDataFrame([(1, "The cat sat on the mat and looked at the dog for a while.", "x", 2)], "doc_id long, text string, votes string, good int")
     assert quality.drop_poor(docs).collect() == docs.collect()
     assert quality.drop_poor(docs.limit(0)).count() == 0
+
+
+def test_texts_are_written_once_before_the_fit(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality, "staged", lambda df, name: written.append(df.columns) or df)
+    docs = spark.createDataFrame([(1, "The cat sat on the mat and looked at the dog for a while.")], "doc_id long, text string")
+    assert quality.drop_poor(docs).columns == ["doc_id", "text"]
+    assert written == [["doc", "traits", "votes"]]
